@@ -56,10 +56,11 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def normalize(valid: DataFrame) -> DataFrame:
+def normalize(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Normalize valid events (payload fields as text) into typed columns.
 
-    Four-place ``value`` comes from the double's shortest decimal form,
+    ``keep`` names the columns carried through ahead of the event fields (by
+    default the topic position). Four-place ``value`` comes from the double's shortest decimal form,
     rounded half up, so ``100.00005`` is stored as ``100.0001``.
     """
     value_double = F.col("value").try_cast("double")
@@ -67,7 +68,7 @@ def normalize(valid: DataFrame) -> DataFrame:
     normalized_series = clean_label(F.col("normalized_series"))
     date = parse_ymd(F.col("date"))
     typed = valid.select(
-        *POSITION,
+        *(POSITION if keep is None else keep),
         F.col("source"),
         source_series_id.alias("source_series_id"),
         normalized_series.alias("normalized_series"),

@@ -91,3 +91,13 @@ def consumed_file_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     landing = tables.landing_files(spark, base_dir)
     action = F.when(ld.is_long_name(F.col("file_name")), F.lit("delete")).otherwise(F.lit("keep"))
     return landing.select("file_name", action.alias("action"))
+
+
+def landing_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events from each landed file, read as a stream of landed files; the union of both loads."""
+    from pricetide.session import new_work_dir
+    from pricetide.streaming.landing import LandingLoad, landing_stream
+
+    load = LandingLoad(spark, new_work_dir(spark, "landing_stream_load"), _lines(spark, base_dir), tables.catalog(spark, base_dir))
+    load.run(landing_stream(spark, base_dir, f"{tables.LANDING}.parquet"))
+    return load.events()
