@@ -32,14 +32,14 @@ from pricetide.operators.validation import (
     valid_events,
 )
 from pricetide.sources import tables
-from pricetide.sources.events import POSITION, decode_events, distinct_messages
+from pricetide.sources.events import POSITION, decode_events, distinct_messages, spread
 
 HEADLINE = "headline"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The subscribed topics' messages, redeliveries included."""
-    return subscribed(tables.price_events(spark, base_dir))
+    return spread(subscribed(tables.price_events(spark, base_dir)))
 
 
 def stamped_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ earlier row. Arrival order is ``kafka_offset``, then ``topic``, then
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,10 +51,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# Every field is read as text, so "2024" and 2024 both survive decoding and
-# the validation rules decide what is a number.
-PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
-
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per topic position; redelivered copies collapse into one."""
@@ -63,16 +61,29 @@ def with_payload_fields(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the twelve payload fields as text.
 
     A JSON string gives its unescaped content, untrimmed; a JSON number gives
-    its literal text; JSON null or a missing field gives null. ``is_object``
-    is false for truncated or otherwise invalid JSON and for any JSON value
-    that is not an object.
+    text that reads back as the same number; JSON null or a missing field
+    gives null. ``is_object`` is false for truncated or otherwise invalid
+    JSON and for any JSON value that is not an object.
+
+    The payload is parsed once per message (``json_tuple``); the object check
+    parses again only when no field was found at all.
     """
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA)
-    return messages.select(
-        "*",
-        F.json_object_keys("payload").isNotNull().alias("is_object"),
-        *[parsed[f].alias(f) for f in EVENT_FIELDS],
-    )
+    fields = messages.select("*", F.json_tuple("payload", *EVENT_FIELDS).alias(*EVENT_FIELDS))
+    any_field = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
+    is_object = F.when(any_field, F.lit(True)).otherwise(F.json_object_keys("payload").isNotNull())
+    return fields.select(*messages.columns, is_object.alias("is_object"), *EVENT_FIELDS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan yields fewer partitions than cores.
+
+    A large table already scans as many splits and is left as it is; a small
+    file in one row group would otherwise parse on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
