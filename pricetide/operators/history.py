@@ -106,14 +106,13 @@ def replay_classes(history: DataFrame, events: DataFrame) -> DataFrame:
     keys = ["record_hash", *POINT, "value", "ingest_seq"]
     arrivals = history.select(*keys).unionByName(events.select(*keys))
     first_of_hash = arrivals.groupBy("record_hash").agg(F.min("ingest_seq").alias("hash_first"))
-    first_of_point = arrivals.groupBy(*POINT).agg(F.min("ingest_seq").alias("point_first"))
+    # First arrival per point and four-place value; the point's first arrival is
+    # then taken over these already reduced rows, not over every arrival again.
     first_of_value = arrivals.groupBy(*POINT, "value").agg(F.min("ingest_seq").alias("value_first"))
+    first_of_point = first_of_value.groupBy(*POINT).agg(F.min("value_first").alias("point_first"))
+    firsts = first_of_value.join(first_of_point, POINT)
     seq = F.col("ingest_seq")
-    joined = (
-        events.join(first_of_hash, "record_hash")
-        .join(first_of_point, POINT)
-        .join(first_of_value, [*POINT, "value"])
-    )
+    joined = events.join(first_of_hash, "record_hash").join(firsts, [*POINT, "value"])
     cls = (
         F.when(F.col("hash_first") < seq, F.lit("repeat"))
         .when(F.col("point_first") >= seq, F.lit("new_point"))

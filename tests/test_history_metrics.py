@@ -153,3 +153,35 @@ def test_gaps_and_rebase(spark):
     assert first.rebased == Decimal("94.7867")
     no_base = met.rebase_index(latest, 1999).where(F.col("rebased").isNotNull()).count()
     assert no_base == 0
+
+
+def _brute_force_classes(payload_values):
+    """Classes by a plain replay over (hash key, point, four-place value) in arrival order."""
+    seen_hash, seen_point, seen_value, out = set(), set(), set(), []
+    for point, six, four in payload_values:
+        if six in seen_hash:
+            out.append("repeat")
+        elif point not in seen_point:
+            out.append("new_point")
+        elif (point, four) in seen_value:
+            out.append("sub_4dp")
+        else:
+            out.append("revision")
+        seen_hash.add(six)
+        seen_point.add(point)
+        seen_value.add((point, four))
+    return out
+
+
+def test_replay_classes_match_brute_force(spark):
+    values = [100.0, 100.0, 101.5, 100.0, 100.00001, 100.00004, 99.0]
+    dates = ["2024-01-01"] * 5 + ["2024-02-01", "2024-01-01"]
+    payloads = [event(value=v, date=d) for v, d in zip(values, dates)]
+    msgs = spark.createDataFrame(message_rows(payloads), MESSAGE_DDL)
+    stored = spark.createDataFrame([], HISTORY_DDL)
+    stamped = stamp(normalize(valid_events(msgs)), 0)
+    got = {r.kafka_offset: r["class"] for r in hist.replay_classes(stored, stamped).collect()}
+    expected = _brute_force_classes(
+        [(d, f"{v:.6f}", round(v * 10000)) for v, d in zip(values, dates)]
+    )
+    assert [got[i] for i in range(len(values))] == expected
