@@ -38,6 +38,26 @@ def round_ratio(n: Column, d: Column) -> Column:
     return F.when(d != 0, F.when(negative, -q).otherwise(q))
 
 
+def round_ratio_long(n: Column, d: Column) -> Column:
+    """``round_ratio`` on 64-bit integers, for operands known to stay below 2e18.
+
+    Percent changes of ``decimal(12,4)`` values (``|u - base| * 10**6 < 2e18``)
+    and means over short window frames qualify. The quotient of the exact
+    multiple ``a - a mod b`` by ``b`` is formed in double precision and
+    rounded, which is exact while the quotient is below 2**52; larger
+    quotients are out of the ``decimal(12,4)`` range and become null anyway.
+    Long arithmetic stays inside generated code, unlike ``decimal(38,0)``.
+    """
+    n = n.cast("long")
+    d = d.cast("long")
+    an, ad = F.abs(n), F.abs(d)
+    num = an * F.lit(2) + ad
+    den = ad * F.lit(2)
+    q = F.round((num - F.pmod(num, den)).cast("double") / den.cast("double")).cast("long")
+    negative = (n < 0) != (d < 0)
+    return F.when(d != 0, F.when(negative, -q).otherwise(q))
+
+
 def units_to_decimal(units: Column) -> Column:
     """Integer ten-thousandths back to ``decimal(12,4)``; null if out of range."""
     return (units.try_cast("decimal(20,0)") / F.lit(10000)).try_cast(VALUE_TYPE)
@@ -48,6 +68,11 @@ def pct_change_units(u: Column, base: Column) -> Column:
     return round_ratio((u.cast(D38) - base.cast(D38)) * F.lit(1000000), base)
 
 
+def pct_change_units_long(u: Column, base: Column) -> Column:
+    """``pct_change_units`` for values of ``decimal(12,4)`` range carried as longs."""
+    return round_ratio_long((u - base) * F.lit(1000000), base)
+
+
 def mean_units(total: Column, count: Column) -> Column:
     """Mean of values whose sum in units is ``total``, in units."""
     return round_ratio(total, count)

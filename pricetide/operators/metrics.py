@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exact import (
-    mean_units,
-    pct_change_units,
+    pct_change_units_long,
     round_ratio,
+    round_ratio_long,
     scaled_units,
     units_to_decimal,
 )
@@ -40,18 +40,20 @@ def lag_change_and_mean(latest: DataFrame, lags: dict[str, int], widths: dict[st
     """Percent changes over the given row lags and means over the given widths.
 
     ``lags`` maps an output name to a number of rows back; ``widths`` maps an
-    output name to a frame width (this row and ``width - 1`` before it). All
-    outputs share one window, so Spark plans a single sort per series.
+    output name to a frame width (this row and ``width - 1`` before it, at
+    most a million). All outputs share one window, so Spark plans a single
+    sort per series.
     """
     w = _series_window()
     u = F.col("_u")
     cols = {}
     for name, n in lags.items():
-        cols[name] = units_to_decimal(pct_change_units(u, F.lag(u, n).over(w)))
+        cols[name] = units_to_decimal(pct_change_units_long(u, F.lag(u, n).over(w)))
     for name, width in widths.items():
         frame = w.rowsBetween(-(width - 1), Window.currentRow)
-        cols[name] = units_to_decimal(mean_units(F.sum(u).over(frame), F.count(u).over(frame)))
-    with_units = latest.withColumn("_u", scaled_units(F.col("value")))
+        cols[name] = units_to_decimal(round_ratio_long(F.sum(u).over(frame), F.count(u).over(frame)))
+    # Values are below 1e8, so ten-thousandths fit a long with room to spare.
+    with_units = latest.withColumn("_u", scaled_units(F.col("value")).cast("long"))
     return with_units.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_u")
 
 

@@ -63,3 +63,34 @@ def test_record_hash_matches_known_digests(spark):
     df = spark.createDataFrame([(v,) for v in known], "v double").withColumn("d", F.to_date(F.lit("2024-01-01")))
     h = record_hash(F.lit("bls"), F.lit("CUSR0000SA0"), F.lit("us_all_items_cpi"), F.col("d"), F.col("v"))
     assert {r.v: r.h for r in df.select("v", h.alias("h")).collect()} == known
+
+
+def test_long_and_decimal_paths_agree_with_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    from pricetide.functions.exact import pct_change_units, pct_change_units_long
+
+    rng = random.Random(7)
+    pairs = [(rng.randrange(0, 10**12), rng.randrange(0, 10**12)) for _ in range(3000)]
+    pairs += [(10**12 - 1, 1), (1, 10**12 - 1), (0, 5), (5, 0), (1600020, 1600000)]
+    df = spark.createDataFrame(pairs, "u long, b long")
+    got = df.select(
+        "u", "b",
+        pct_change_units_long(F.col("u"), F.col("b")).alias("fast"),
+        pct_change_units(F.col("u"), F.col("b")).cast("long").alias("exact"),
+    ).collect()
+
+    def expected(u, b):
+        if b == 0:
+            return None
+        x = Fraction((u - b) * 10**6, b)
+        q = abs(x.numerator) * 2 + x.denominator
+        r = q // (2 * x.denominator)
+        return r if x >= 0 else -r
+
+    for r in got:
+        e = expected(r.u, r.b)
+        assert r.exact == e, (r.u, r.b)
+        if e is not None and abs(e) < 10**12:
+            assert r.fast == e, (r.u, r.b)
