@@ -1,6 +1,6 @@
 """Removing lines that repeat, word for word or nearly, anywhere in a corpus.
 
-A line's shingles are the stretches of characters that begin at its words. Minima of
+A line's shingles are stretches of characters, each from a word's start into the next word. Minima of
 their hashes under many permutations form bands; lines that share a band are compared on
 their full shingle sets, similar ones are joined to components over any number of steps,
 and of each component only the first line stays.
@@ -15,7 +15,6 @@ from pricetide.llm.membership import only_in, with_possible
 from pricetide.llm.near_sets import similar_groups
 from pricetide.llm.storage import stored
 
-SHINGLE_CHARS = 8
 BANDS, BAND_ROWS = 6, 3
 SIMILAR_PERCENT = 80
 # Shorter lines repeat by chance and are left alone.
@@ -23,8 +22,9 @@ LEAST_CHARS = 16
 
 
 def _shingles(line: Column) -> Column:
-    """Hashes of the ``SHINGLE_CHARS`` characters from each word's start (fewer at the line's end)."""
-    return F.transform(F.regexp_extract_all(line, F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1)), lambda s: F.xxhash64(s))
+    """Distinct hashes of the stretch from each word's start to the third character of the next word."""
+    words = F.split(line, " ")
+    return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, F.substring(after, 1, 3))))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -38,7 +38,8 @@ def _signatures(lines: DataFrame) -> DataFrame:
     grams = lines.select("key", F.explode(_shingles(F.col("line"))).alias("gram"))
     # Flipping the same bits of all hashes is a permutation; constants come from a hash of their number.
     low = [F.min(F.col("gram").bitwiseXOR(F.xxhash64(F.lit("permutation"), F.lit(k)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
-    return grams.groupBy("key").agg(*low).select("key", *(F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS)))
+    bands = (F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS))
+    return grams.groupBy("key").agg(*low).select("key", *bands)
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -47,11 +48,11 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     seen = stored(lines.select("key", "id", "place"), "lines")
     firsts = stored(seen.groupBy("key").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     signatures = stored(_signatures(lines), "lines")
-    bands = signatures.select(F.col("key").alias("id"), F.lit(1).alias("size"), F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket"))
+    bands = signatures.select(F.col("key").alias("id"), F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket"))
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = only_in(lines.select("key", "line"), "key", keys)
-        return wanted.groupBy("key").agg(F.min("line").alias("line")).select(F.col("key").alias("id"), F.array_distinct(_shingles(F.col("line"))).alias("items"))
+        return wanted.groupBy("key").agg(F.min("line").alias("line")).select(F.col("key").alias("id"), _shingles(F.col("line")).alias("items"))
 
     groups = similar_groups(bands, sets_of, SIMILAR_PERCENT).withColumnRenamed("id", "key")
     near = firsts.join(groups, "key")

@@ -130,9 +130,10 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 rows, sets, held = [], [], 0
         if sets:
             bands[rows] = _bands(sets)
+        columns = [np.ascontiguousarray(digests[:, k]).view(np.int64) for k in range(2)]
         flat = pa.array(bands.view(np.int64).ravel())
         yield pa.record_batch(
-            [batch["id"], pa.array(sizes), pa.array(np.ascontiguousarray(digests[:, 0]).view(np.int64)), pa.array(np.ascontiguousarray(digests[:, 1]).view(np.int64)), pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), flat)],
+            [batch["id"], pa.array(sizes), *map(pa.array, columns), pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), flat)],
             names=["id", "n", "left", "right", "bands"],
         )
 
@@ -152,8 +153,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # Equal sets are one class from here on, named by its smallest id.
     classes = signed.where("n > 0").groupBy("left", "right", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copied = stored(classes.where("copies > 1").select("left", "right", "n", "first"), "classes")
-    named = stored(signed.join(copied, ["left", "right", "n"], "left").select("id", "n", "bands", F.coalesce("first", "id").alias("first")), "classes")
-    buckets = named.where("n > 0 AND id = first").select("id", F.col("n").alias("size"), F.explode("bands").alias("bucket"))
+    named = stored(signed.join(copied, ["left", "right", "n"], "left").withColumn("first", F.coalesce("first", "id")).drop("left", "right"), "classes")
+    buckets = named.where("n > 0 AND id = first").select("id", F.explode("bands").alias("bucket")).distinct()
 
     def sets_of(ids: DataFrame) -> DataFrame:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.components import components
 from pricetide.llm.storage import stored
 
-# Rounds in which each bucket compares its members with one of them only.
-LEADER_ROUNDS = 3
+SKETCH_WORDS = 8
+# Rounds in which a bucket's members are compared with one of them only.
+LEADER_ROUNDS = 2
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -22,38 +23,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``id`` and ``about``: the size of its set, and 64 * SKETCH_WORDS bits of which each item flips one."""
+    items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    word = F.pmod(F.shiftright("item", 6), F.lit(SKETCH_WORDS))
+    bit = F.expr("shiftleft(1L, cast(item & 63 as int))")
+    flipped = [F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{k}") for k in range(SKETCH_WORDS)]
+    return items.groupBy("id").agg(F.max("size").alias("size"), *flipped).select("id", F.struct("size", *(f"s{k}" for k in range(SKETCH_WORDS))).alias("about"))
+
+
+def _can_be_alike(mine: str, other: str, percent: int) -> Column:
+    """False only for pairs that surely fall short, by their sizes or by their sketches.
+
+    Items that only one of two sets has number at least as many as the bits in which the
+    sketches differ, and in similar sets they are few.
+    """
+    differing = sum((F.bit_count(F.col(f"{mine}.s{k}").bitwiseXOR(F.col(f"{other}.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    sizes = F.col(f"{mine}.size"), F.col(f"{other}.size")
+    return ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1])) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+
+
 def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``id`` and ``component`` for every id that is linked with another one.
 
-    ``buckets`` has ``bucket``, ``id`` and ``size`` (of the id's set, or 1 for all where it is
-    not known); ids that share a bucket are candidates. ``sets_of`` gets a frame of ids and returns ``id`` and
-    ``items``, the distinct items of each set.
+    ``buckets`` has ``bucket`` and ``id``; ids that share a bucket are candidates.
+    ``sets_of`` gets a frame of ids and returns ``id`` and ``items``, the distinct hashes
+    of the items of each set.
 
-    All pairs of a large bucket are never formed while it is one group of copies: at
-    first each bucket compares its members with a single leader, another one each round,
-    and what that ties together needs no more comparing. Only pairs of different
-    components that are left after these rounds are then compared one by one.
+    Copies of one text tend to be closest to the original, which shares more buckets with
+    them than they do with each other. So each bucket first compares its members with the
+    one that meets most others, then with the one that meets most of what that left apart.
+    What this ties together needs no more comparing. Only members that are still in
+    different components are compared with each other, by their sketches first.
     """
-    full = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = stored(buckets.join(full, "bucket").select("bucket", "id", "size").distinct(), "buckets")
-    sets = stored(sets_of(members.select("id").distinct()), "sets")
-    links = stored(members.where("false").select(F.col("id").alias("a"), F.col("id").alias("b")), "links")
-    joined = components(links)
-    alike = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
-    for step in range(LEADER_ROUNDS + 1):
-        known = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.lit(step))).alias("leader")).where("low < high")
-        if step < LEADER_ROUNDS:
-            pairs = known.join(mixed, "bucket").withColumn("other", F.col("leader.size")).where(F.col("component") != F.col("leader.component")).where(alike).select("id", F.col("leader.id").alias("with"))
-        else:
-            open_members = stored(known.join(mixed.select("bucket"), "bucket"), "open")
-            other = open_members.select("bucket", F.col("id").alias("with"), F.col("size").alias("other"), F.col("component").alias("beside"))
-            pairs = open_members.join(other, "bucket").where("component < beside").where(alike).select("id", "with")
-        pairs = stored(pairs.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            if step < LEADER_ROUNDS and mixed.isEmpty():
-                break
-            continue
-        links = links.union(stored(_confirmed(pairs, sets, percent), "links"))
-        joined = stored(components(links), "groups")
-    return joined
+    full = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    shared = stored(buckets.join(full, "bucket"), "buckets")
+    meets = shared.groupBy("id").agg(F.sum("met").alias("meets"))
+    sets = stored(sets_of(meets.select("id")), "sets")
+    members = stored(shared.join(meets.join(_sketches(sets), "id"), "id").select("bucket", "id", "meets", "about"), "members")
+    known, links = members.withColumn("component", F.col("id")), None
+    for step in range(LEADER_ROUNDS):
+        rest = known
+        if step:
+            first = known.groupBy("bucket").agg(F.max_by("component", F.struct("meets", "id")).alias("tied"))
+            rest = known.join(first, "bucket").where("component <> tied")
+        leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "about", "component"), F.struct("meets", "id")).alias("leader"))
+        met = known.join(leaders, "bucket").select("id", "about", "component", F.col("leader.id").alias("with"), F.col("leader.about").alias("beside"), F.col("leader.component").alias("apart"))
+        near = stored(_confirmed(_pairs(met.where("component <> apart").where(_can_be_alike("about", "beside", percent))), sets, percent), "links")
+        links = links.union(near) if links else near
+        known = stored(members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    left = known.join(mixed, "bucket")
+    right = left.select("bucket", F.col("id").alias("with"), F.col("about").alias("beside"), F.col("component").alias("apart"))
+    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("apart")) & _can_be_alike("about", "beside", percent))
+    return components(links.union(stored(_confirmed(_pairs(rest), sets, percent), "links")))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()
