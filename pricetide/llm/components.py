@@ -29,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     alone = pairs.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component"))
     edges, seen = stored(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"), None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.countDistinct("a")).first()
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state[0] == 0 or state == seen:
             break
         seen = state

@@ -22,9 +22,9 @@ LEAST_CHARS = 16
 
 
 def _shingles(line: Column) -> Column:
-    """Distinct hashes of the stretch from each word's start to the third character of the next word."""
+    """Hashes of the stretch from each word's start to the third character of the next word."""
     words = F.split(line, " ")
-    return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, F.substring(after, 1, 3))))
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, F.substring(after, 1, 3)))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -52,7 +52,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = only_in(lines.select("key", "line"), "key", keys)
-        return wanted.groupBy("key").agg(F.min("line").alias("line")).select(F.col("key").alias("id"), _shingles(F.col("line")).alias("items"))
+        return wanted.groupBy("key").agg(F.min("line").alias("line")).select(F.col("key").alias("id"), F.array_distinct(_shingles(F.col("line"))).alias("items"))
 
     groups = similar_groups(bands, sets_of, SIMILAR_PERCENT).withColumnRenamed("id", "key")
     near = firsts.join(groups, "key")

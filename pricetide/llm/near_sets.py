@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.components import components
+from pricetide.llm.membership import with_possible
 from pricetide.llm.storage import stored
 
 SKETCH_WORDS = 8
@@ -56,8 +57,9 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     What this ties together needs no more comparing. Only members that are still in
     different components are compared with each other, by their sketches first.
     """
-    full = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    shared = stored(buckets.join(full, "bucket"), "buckets")
+    full = stored(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1"), "buckets")
+    # Most buckets hold one id; their rows stop here, before the join's shuffle.
+    shared = stored(with_possible(buckets, "bucket", full.select("bucket"), "often").where("often").drop("often").join(full, "bucket"), "buckets")
     meets = shared.groupBy("id").agg(F.sum("met").alias("meets"))
     sets = stored(sets_of(meets.select("id")), "sets")
     members = stored(shared.join(meets.join(_sketches(sets), "id"), "id").select("bucket", "id", "meets", "about"), "members")
