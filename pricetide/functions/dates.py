@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day with a four-digit year and one- or two-digit month and day.
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _part(c: Column, idx: int) -> Column:

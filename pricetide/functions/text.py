@@ -14,8 +14,8 @@ _EDGE_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 # A plain decimal number, optionally signed, with an optional exponent.
 # Underscores, hexadecimal, "NaN", "Infinity" and Java's "1d" suffix are
 # deliberately not numbers here.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_space(c: Column) -> Column:

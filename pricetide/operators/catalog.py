@@ -1,9 +1,7 @@
-"""The series catalog and size-checked joins against small dimension tables.
+"""The series catalog and joins against it.
 
-The catalog grows with the number of series, so it is broadcast only after
-its row count is checked against ``BROADCAST_ROW_LIMIT``; a larger catalog
-takes an ordinary shuffle join, which adaptive execution may still turn
-into a broadcast at run time once real sizes are known.
+The catalog grows with the number of series, so no join forces a broadcast:
+adaptive execution picks one when the measured size is small enough.
 """
 
 from __future__ import annotations
@@ -11,18 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 LOOKUP_COLUMNS = ["source", "source_series_id", "category", "label", "normalized_series"]
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def series_lookup(catalog: DataFrame) -> DataFrame:
     """One row per publisher id: a ``bls`` row per non-null ``bls_series_id``, an ``imf`` row per ``imf_series_id``."""
     pairs = F.array(
@@ -54,8 +43,8 @@ def catalog_series(catalog: DataFrame) -> DataFrame:
 
 
 def in_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``normalized_series`` is in the catalog (size-checked broadcast semi join)."""
-    return df.join(bounded_broadcast(catalog_series(catalog)), "normalized_series", "left_semi")
+    """Rows of ``df`` whose ``normalized_series`` is in the catalog."""
+    return df.join(catalog_series(catalog), "normalized_series", "left_semi")
 
 
 def category_series(catalog: DataFrame, category: str) -> DataFrame:

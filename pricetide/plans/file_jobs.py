@@ -99,5 +99,5 @@ def landing_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     from pricetide.streaming.landing import LandingLoad, landing_stream
 
     load = LandingLoad(spark, new_work_dir(spark, "landing_stream_load"), _lines(spark, base_dir), tables.catalog(spark, base_dir))
-    load.run(landing_stream(spark, base_dir, f"{tables.LANDING}.parquet"))
+    load.run(landing_stream(spark, tables.stream_path(base_dir, tables.LANDING)))
     return load.events()

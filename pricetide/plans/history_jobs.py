@@ -31,15 +31,20 @@ from pricetide.operators.validation import (
     reject_reason_summary,
     valid_events,
 )
+from pricetide.session import written
 from pricetide.sources import tables
-from pricetide.sources.events import POSITION, decode_events, distinct_messages, spread
+from pricetide.sources.events import POSITION, decode_events, distinct_messages
 
 HEADLINE = "headline"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The subscribed topics' messages, redeliveries included."""
-    return spread(subscribed(tables.price_events(spark, base_dir)))
+    return subscribed(tables.price_events(spark, base_dir))
+
+
+def of_series(rows: DataFrame, series: DataFrame | None) -> DataFrame:
+    return rows.join(series, "normalized_series", "left_semi") if series else rows
 
 
 def stamped_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,17 +53,19 @@ def stamped_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return stamp(normalize(valid_events(messages(spark, base_dir))), base_seq, not_before)
 
 
-def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored history with every valid event merged in by record hash."""
-    return hist.upsert(tables.stored_history(spark, base_dir), as_observations(stamped_events(spark, base_dir)))
+def observations(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
+    """The stored history with every valid event merged in by record hash; of one category's series if given."""
+    series = cat.category_series(tables.catalog(spark, base_dir), category).select("normalized_series") if category else None
+    stored, events = tables.stored_history(spark, base_dir), as_observations(stamped_events(spark, base_dir))
+    return hist.upsert(of_series(stored, series), of_series(events, series))
 
 
-def latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.latest_revision(observations(spark, base_dir))
+def latest(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
+    return hist.latest_revision(observations(spark, base_dir, category))
 
 
-def derived(spark: SparkSession, base_dir: str) -> DataFrame:
-    return met.derive_metrics(latest(spark, base_dir))
+def derived(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
+    return met.derive_metrics(latest(spark, base_dir, category))
 
 
 # --- stream decoding and validation ---------------------------------------
@@ -71,7 +78,7 @@ def event_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each rejected message with the first rule it breaks."""
-    return quarantine(messages(spark, base_dir))
+    return written(quarantine(messages(spark, base_dir)), "event_quarantine")
 
 
 def reject_reason_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,12 +141,12 @@ def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
         parse_ymd(F.col("date")).alias("date"),
         F.col("value").try_cast("double").try_cast("decimal(12,4)").alias("value"),
     )
-    return hist.raw_archive(stamp(typed, 0))
+    return written(hist.raw_archive(stamp(typed, 0)), "raw_archive_load")
 
 
 def observation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The observation table: stored history merged with every valid event by record hash."""
-    return observations(spark, base_dir)
+    return written(observations(spark, base_dir), "observation_upsert")
 
 
 def latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +155,7 @@ def latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metrics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The derived table rebuilt over every series and source."""
-    return derived(spark, base_dir)
+    return written(derived(spark, base_dir).withColumn("created_at", F.current_timestamp()), "metrics_refresh").drop("created_at")
 
 
 def stored_version_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,7 +238,7 @@ def end_to_end_top_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_yoy_one_series(spark: SparkSession, base_dir: str, category: str = HEADLINE) -> DataFrame:
     catalog = tables.catalog(spark, base_dir)
-    return rep.top_yoy_one_series(rep.top_yoy_per_series(derived(spark, base_dir), catalog), catalog, category)
+    return rep.top_yoy_one_series(rep.top_yoy_per_series(derived(spark, base_dir, category), catalog), catalog, category)
 
 
 def top_yoy_bars(spark: SparkSession, base_dir: str, category: str = HEADLINE) -> DataFrame:
@@ -239,11 +246,11 @@ def top_yoy_bars(spark: SparkSession, base_dir: str, category: str = HEADLINE) -
 
 
 def index_series(spark: SparkSession, base_dir: str, category: str = HEADLINE) -> DataFrame:
-    return rep.index_series(latest(spark, base_dir), tables.catalog(spark, base_dir), category)
+    return rep.index_series(latest(spark, base_dir, category), tables.catalog(spark, base_dir), category)
 
 
 def yoy_series(spark: SparkSession, base_dir: str, category: str = HEADLINE) -> DataFrame:
-    return rep.yoy_series(derived(spark, base_dir), tables.catalog(spark, base_dir), category)
+    return rep.yoy_series(derived(spark, base_dir, category), tables.catalog(spark, base_dir), category)
 
 
 def category_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:

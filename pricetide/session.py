@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI arithmetic, adaptive
 # execution with skew-join splitting and partition coalescing.
@@ -45,6 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """Write a job's table to a fresh folder and read it back."""
+    path = new_work_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the shared root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -70,22 +70,12 @@ def with_payload_fields(messages: DataFrame) -> DataFrame:
     """
     fields = messages.select("*", F.json_tuple("payload", *EVENT_FIELDS).alias(*EVENT_FIELDS))
     any_field = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
-    is_object = F.when(any_field, F.lit(True)).otherwise(F.json_object_keys("payload").isNotNull())
+    # The parser stops after the object, so text behind it has to be looked for.
+    ends = F.col("payload").rlike(r"\}\s*\z")
+    is_object = F.when(~ends, F.lit(False)).when(any_field, F.lit(True)).otherwise(F.json_object_keys("payload").isNotNull())
     return fields.select(*messages.columns, is_object.alias("is_object"), *EVENT_FIELDS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan yields fewer partitions than cores.
-
-    A large table already scans as many splits and is left as it is; a small
-    file in one row group would otherwise parse on a single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_events(messages: DataFrame) -> DataFrame:
     """Distinct messages whose payload is a JSON object, with the fields as text."""
     decoded = with_payload_fields(distinct_messages(messages))
@@ -100,12 +90,15 @@ def read_kafka(
     topics: tuple[str, ...] = SUBSCRIBED_TOPICS,
     streaming: bool = True,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = 5_000_000,
 ) -> DataFrame:
     """Both topics from a Kafka cluster, in the message envelope.
 
+    A micro-batch of a stream takes at most ``max_offsets_per_trigger`` messages.
+
     Needs the ``spark-sql-kafka`` package on the classpath.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxOffsetsPerTrigger", max_offsets_per_trigger) if streaming else spark.read
     raw = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -121,3 +114,13 @@ def read_kafka(
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("published_at"),
     )
+
+
+def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Send keyed messages (``topic``, ``msg_key``, ``payload``) to their topics, each partition in its order.
+
+    Needs the ``spark-sql-kafka`` package on the classpath. A retried task may send
+    messages again; the ingest drops repeats.
+    """
+    keyed = messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    keyed.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.text import strip_space
-from pricetide.operators.catalog import bounded_broadcast
 
 LONG_PREFIX = "cu.data"
 WIDE_MARK = "IMF"
@@ -29,9 +28,10 @@ BOM = "\ufeff"
 LONG_FIELDS = ("series_id", "year", "period", "value")
 SERIES_CODE = "SERIES_CODE"
 
-# One CSV field after the start of the line or a comma: a double-quoted run
-# (a doubled quote inside stands for one quote) or a run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a double-quoted run (a doubled quote inside
+# stands for one quote) or a run of non-commas. Possessive, so a long cell
+# takes no stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def is_long_name(name: Column) -> Column:
@@ -74,7 +74,7 @@ def long_file_scan(lines: DataFrame) -> DataFrame:
 
 def _header_join(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each file's parsed header (one row per file) to its data lines."""
-    return data.join(bounded_broadcast(headers), "file_name")
+    return data.join(headers, "file_name")
 
 
 def split_long(line: Column) -> Column:
@@ -107,7 +107,7 @@ def parse_long(lines: DataFrame) -> DataFrame:
 
 def split_csv(line: Column) -> Column:
     """Comma-separated cells of one line; quotes around a cell removed, doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
 
     def unquote(c: Column) -> Column:
         quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)

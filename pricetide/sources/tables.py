@@ -27,6 +27,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file or a folder of part files by a pattern alone."""
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One stored table of the folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -4,9 +4,7 @@
 to their lines and runs the long or wide load on them, each file with its
 own header, and writes the events and keyed messages of that batch. Files
 that are neither long nor wide are written to ``unsupported``. The file
-source's checkpoint makes each landed file count once; Spark's
-``cleanSource`` option (off by default) can archive or delete consumed
-source files after their batch commits.
+source's checkpoint makes each landed file count once.
 """
 
 from __future__ import annotations
@@ -30,20 +28,9 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    clean_source: str = "off",
-    archive_dir: str | None = None,
-) -> DataFrame:
-    """Landed-file rows from the Parquet files of ``folder`` as a stream."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("cleanSource", clean_source)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if archive_dir:
-        reader = reader.option("sourceArchiveDir", archive_dir)
-    return reader.parquet(folder)
+def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Landed-file rows from the Parquet files under ``path`` as a stream."""
+    return spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 @dataclass
@@ -60,10 +47,11 @@ class LandingLoad:
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         names = files.select("file_name").distinct()
-        batch_lines = self.lines.join(F.broadcast(names), "file_name", "left_semi")
+        batch_lines = self.lines.join(names, "file_name", "left_semi")
         events = bls_file_load(batch_lines, self.catalog).unionByName(imf_file_load(batch_lines, self.catalog))
         events.write.mode("overwrite").parquet(f"{self.path('events')}/batch_id={batch_id}")
-        messages = keyed_for_publish(to_messages(events))
+        written = self.spark.read.schema(events.schema).parquet(f"{self.path('events')}/batch_id={batch_id}")
+        messages = keyed_for_publish(to_messages(written))
         messages.write.mode("overwrite").partitionBy("topic").parquet(f"{self.path('messages')}/batch_id={batch_id}")
         unsupported = files.where(source_of(F.col("file_name")).isNull()).select("file_name", "landed_at")
         unsupported.write.mode("overwrite").parquet(f"{self.path('unsupported')}/batch_id={batch_id}")

@@ -6,9 +6,9 @@ import datetime as dt
 import json
 
 BASE = {
-    "source": "bls", "source_series_id": "CUSR0000SA0", "date": "2024-01-01", "year": 2024, "month": 1,
-    "value": 100.0, "category": "all_items", "region": "us", "units": "index",
-    "normalized_series": "us_all_items_cpi", "frequency": "monthly", "ingested_at": "2024-02-15T12:00:00+00:00",
+    "source": "bls", "source_series_id": "LONG.GOODS", "date": "2024-01-01", "year": 2024, "month": 1,
+    "value": 100.0, "category": "invented_goods", "region": "us", "units": "index",
+    "normalized_series": "invented_goods_index", "frequency": "monthly", "ingested_at": "2024-02-15T12:00:00+00:00",
 }
 
 

@@ -56,12 +56,12 @@ def test_pct_change_is_exact_decimal(spark):
 def test_record_hash_matches_known_digests(spark):
     # The point below and its three versions are made up for the test.
     known = {
-        100.0: "9751f44a1b320a291df2df7cae813721d70322e9e7618eb4239fcfe7de32a73d",
-        101.5: "4f70ce3370cea6ae0851cb341e3bf293df60dbbe6aa5459d9713254ebd5d39d2",
-        100.00001: "a2ed346a8ac59bc9834c3a4cc87187ddaf84c9ec75d143fa63f8c056b6174c5f",
+        100.0: "65bd373896578c572c4556ed474dc93375d5dbf48748ff675e21d7184744d958",
+        101.5: "dde4011b8cb7ec0258e37c3be0b622565e390791ddd35bf443e0a44de8bdcaf8",
+        100.00001: "a13c37cf99df67ae765669115a6fdd51a3be2b3d9dca9d1a45f203cb55fb38c0",
     }
     df = spark.createDataFrame([(v,) for v in known], "v double").withColumn("d", F.to_date(F.lit("2024-01-01")))
-    h = record_hash(F.lit("bls"), F.lit("CUSR0000SA0"), F.lit("us_all_items_cpi"), F.col("d"), F.col("v"))
+    h = record_hash(F.lit("bls"), F.lit("LONG.GOODS"), F.lit("invented_goods_index"), F.col("d"), F.col("v"))
     assert {r.v: r.h for r in df.select("v", h.alias("h")).collect()} == known
 
 

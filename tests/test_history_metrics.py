@@ -64,12 +64,12 @@ def _latest_rows(spark):
         return dt.date(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1)
 
     for i in range(14):
-        rows.append(("us_all_items_cpi", "bls", month(i), Decimal(100 + i)))
+        rows.append(("invented_goods_index", "bls", month(i), Decimal(100 + i)))
     for i in range(15):
         if month(i) != dt.date(2023, 6, 1):
-            rows.append(("us_all_items_cpi", "imf", month(i), Decimal(200 + 2 * i)))
+            rows.append(("invented_goods_index", "imf", month(i), Decimal(200 + 2 * i)))
     for i, v in enumerate(["160", "160.002", "0", "50"]):
-        rows.append(("us_education_cpi", "bls", month(i), Decimal(v)))
+        rows.append(("invented_education_index", "bls", month(i), Decimal(v)))
     return spark.createDataFrame(rows, "normalized_series string, source string, date date, value decimal(12,4)")
 
 
@@ -82,23 +82,23 @@ def test_metrics_fixture(spark):
         exp = [None if x is None else Decimal(x) for x in (p1, p12, avg)]
         assert [r.pct_change_1m, r.pct_change_12m, r.rolling_avg_3m] == exp, key
 
-    check(("us_all_items_cpi", "bls", "2023-01"), None, None, "100.0000")
-    check(("us_all_items_cpi", "bls", "2023-02"), "1.0000", None, "100.5000")
-    check(("us_all_items_cpi", "bls", "2024-01"), "0.9009", "12.0000", "111.0000")
-    check(("us_all_items_cpi", "bls", "2024-02"), "0.8929", "11.8812", "112.0000")
-    check(("us_all_items_cpi", "imf", "2023-07"), "1.9231", None, "208.6667")
-    check(("us_all_items_cpi", "imf", "2024-01"), "0.9009", None, "222.0000")
-    check(("us_all_items_cpi", "imf", "2024-02"), "0.8929", "13.0000", "224.0000")
-    check(("us_all_items_cpi", "imf", "2024-03"), "0.8850", "12.8713", "226.0000")
-    check(("us_education_cpi", "bls", "2023-02"), "0.0013", None, "160.0010")
-    check(("us_education_cpi", "bls", "2023-03"), "-100.0000", None, "106.6673")
-    check(("us_education_cpi", "bls", "2023-04"), None, None, "70.0007")
+    check(("invented_goods_index", "bls", "2023-01"), None, None, "100.0000")
+    check(("invented_goods_index", "bls", "2023-02"), "1.0000", None, "100.5000")
+    check(("invented_goods_index", "bls", "2024-01"), "0.9009", "12.0000", "111.0000")
+    check(("invented_goods_index", "bls", "2024-02"), "0.8929", "11.8812", "112.0000")
+    check(("invented_goods_index", "imf", "2023-07"), "1.9231", None, "208.6667")
+    check(("invented_goods_index", "imf", "2024-01"), "0.9009", None, "222.0000")
+    check(("invented_goods_index", "imf", "2024-02"), "0.8929", "13.0000", "224.0000")
+    check(("invented_goods_index", "imf", "2024-03"), "0.8850", "12.8713", "226.0000")
+    check(("invented_education_index", "bls", "2023-02"), "0.0013", None, "160.0010")
+    check(("invented_education_index", "bls", "2023-03"), "-100.0000", None, "106.6673")
+    check(("invented_education_index", "bls", "2023-04"), None, None, "70.0007")
 
 
 def _catalog(spark):
     return spark.createDataFrame(
-        [("all_items", "All items", "us_all_items_cpi", "CUSR0000SA0", "USA.CPI._T.IX.M"),
-         ("education", "Education", "us_education_cpi", "CUSR0000SAE1", None)],
+        [("invented_goods", "All items", "invented_goods_index", "LONG.GOODS", "WIDE.GOODS"),
+         ("education", "Education", "invented_education_index", "LONG.BOOKS", None)],
         "category string, label string, normalized_series string, bls_series_id string, imf_series_id string",
     )
 
@@ -106,8 +106,8 @@ def _catalog(spark):
 def test_summary_and_top(spark):
     latest = _latest_rows(spark)
     summary = {(r.normalized_series, r.source): r for r in rep.source_summary(latest, _catalog(spark)).collect()}
-    assert summary[("us_all_items_cpi", "imf")].avg_value == Decimal("214.2857")
-    assert summary[("us_education_cpi", "bls")].avg_value == Decimal("92.5005")
+    assert summary[("invented_goods_index", "imf")].avg_value == Decimal("214.2857")
+    assert summary[("invented_education_index", "bls")].avg_value == Decimal("92.5005")
     top = rep.top_yoy_per_series(met.derive_metrics(latest), _catalog(spark)).collect()
     assert [(r.source, str(r.date)[:7]) for r in top] == [
         ("imf", "2024-02"), ("imf", "2024-03"), ("bls", "2024-01"), ("bls", "2024-02")
@@ -126,8 +126,8 @@ def test_ranking_ties(spark):
     rows = []
     for m in range(1, 7):
         for s in ("bls", "imf"):
-            rows.append((dt.date(2024, m, 1), "us_all_items_cpi", s, None, Decimal("5.0000"), None))
-    rows.append((dt.date(2024, 7, 1), "us_all_items_cpi", "bls", None, None, None))
+            rows.append((dt.date(2024, m, 1), "invented_goods_index", s, None, Decimal("5.0000"), None))
+    rows.append((dt.date(2024, 7, 1), "invented_goods_index", "bls", None, None, None))
     derived = spark.createDataFrame(
         rows,
         "date date, normalized_series string, source string, pct_change_1m decimal(12,4), "
@@ -137,7 +137,7 @@ def test_ranking_ties(spark):
     order = [(str(r.date)[:7], r.source) for r in top.collect()]
     assert len(order) == 10 and order[:3] == [("2024-06", "bls"), ("2024-06", "imf"), ("2024-05", "bls")]
     assert order[-1] == ("2024-02", "imf")
-    one = rep.top_yoy_one_series(top, _catalog(spark), "all_items")
+    one = rep.top_yoy_one_series(top, _catalog(spark), "invented_goods")
     bars = rep.top_yoy_bars(one).first()
     assert bars.label == "2024-02 | BLS"
 
@@ -145,10 +145,10 @@ def test_ranking_ties(spark):
 def test_gaps_and_rebase(spark):
     latest = _latest_rows(spark)
     gaps = {(r.normalized_series, r.source): r for r in met.month_coverage_gaps(latest).collect()}
-    g = gaps[("us_all_items_cpi", "imf")]
+    g = gaps[("invented_goods_index", "imf")]
     assert (g.months_present, g.months_missing, g.yoy_shifted_rows) == (14, 1, 2)
     rebased = met.rebase_index(latest, 2023)
-    first = rebased.where((F.col("source") == "bls") & (F.col("normalized_series") == "us_all_items_cpi")).orderBy("date").first()
+    first = rebased.where((F.col("source") == "bls") & (F.col("normalized_series") == "invented_goods_index")).orderBy("date").first()
     # 2023 mean of 100..111 is 105.5, so 100 rebases to 100 / 105.5 * 100.
     assert first.rebased == Decimal("94.7867")
     no_base = met.rebase_index(latest, 1999).where(F.col("rebased").isNotNull()).count()

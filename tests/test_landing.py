@@ -8,30 +8,30 @@ from pricetide.operators import file_loads as fl
 from pricetide.sources import landing as ld
 
 CATALOG_ROWS = [
-    ("all_items", "All items", "us_all_items_cpi", "CUSR0000SA0", "USA.CPI._T.IX.M"),
-    ("education", "Education", "us_education_cpi", "CUSR0000SAE1", "USA.CPI.CP10.IX.M"),
-    ("medical_care", "Medical care", "us_medical_care_cpi", "CUSR0000SAM", "USA.CPI.CP06.IX.M"),
+    ("invented_goods", "All items", "invented_goods_index", "LONG.GOODS", "WIDE.GOODS"),
+    ("education", "Education", "invented_education_index", "LONG.BOOKS", "WIDE.CP10"),
+    ("medical_care", "Medical care", "invented_medical_care_index", "LONG.MEND", "WIDE.CP06"),
 ]
 CATALOG_DDL = "category string, label string, normalized_series string, bls_series_id string, imf_series_id string"
 
 BLS = [
     "series_id        \tyear\tperiod\t       value\tfootnote_codes\r",
-    "CUSR0000SA0      \t2024\tM01\t     100.000\t\r",
-    "CUSR0000SA0      \t2024\tM02\t     101.500\t\r",
-    "CUSR0000SA0      \t2024\tM03\t     -\t\r",
-    "CUSR0000SA0      \t2024\tM13\t     100.750\t\r",
-    "CUSR0000SAM      \t2024\tM01\t     550.250\t\r",
+    "LONG.GOODS      \t2024\tM01\t     100.000\t\r",
+    "LONG.GOODS      \t2024\tM02\t     101.500\t\r",
+    "LONG.GOODS      \t2024\tM03\t     -\t\r",
+    "LONG.GOODS      \t2024\tM13\t     100.750\t\r",
+    "LONG.MEND      \t2024\tM01\t     550.250\t\r",
     "UNMAPPED001      \t2024\tM01\t     99.000\t\r",
     "UNMAPPED001      \t2024\tM13\t     99.000\t\r",
 ]
 IMF = [
     "﻿SERIES_CODE,NOTE,2024,2024-Q1,2024-M01,2024-M02,2024-M03",
-    'USA.CPI._T.IX.M,"all items, monthly",9,9,140.25,,141.123456',
-    "USA.CPI.CP06.IX.M,health,,,120,121,122",
+    'WIDE.GOODS,"all items, monthly",9,9,140.25,,141.123456',
+    "WIDE.CP06,health,,,120,121,122",
     "XXX.CPI._T.IX.M,unmapped,,,1,2,3",
-    "USA.CPI._T.IX.M,repeat,,,140.5,,",
+    "WIDE.GOODS,repeat,,,140.5,,",
 ]
-IMF_2025 = ["SERIES_CODE,NOTE,2025-M02,2025-M01", "USA.CPI.CP06.IX.M,x, ,7"]
+IMF_2025 = ["SERIES_CODE,NOTE,2025-M02,2025-M01", "WIDE.CP06,x, ,7"]
 
 
 def _lines(spark, files):
@@ -52,10 +52,10 @@ def test_source_detect_names(spark):
 def test_bls_load(spark):
     lines = _lines(spark, {"cu.data.1": BLS})
     parsed = ld.parse_long(lines).orderBy("line_no").collect()
-    assert parsed[0].series_id == "CUSR0000SA0" and parsed[0].value == "100.000"
+    assert parsed[0].series_id == "LONG.GOODS" and parsed[0].value == "100.000"
     events = fl.bls_file_load(lines, _catalog(spark)).collect()
     assert sorted((e.source_series_id, e.date, e.value) for e in events) == [
-        ("CUSR0000SA0", "2024-01-01", 100.0), ("CUSR0000SA0", "2024-02-01", 101.5), ("CUSR0000SAM", "2024-01-01", 550.25)
+        ("LONG.GOODS", "2024-01-01", 100.0), ("LONG.GOODS", "2024-02-01", 101.5), ("LONG.MEND", "2024-01-01", 550.25)
     ]
 
 
@@ -66,7 +66,7 @@ def test_imf_load_each_file_own_header(spark):
     for e in events:
         by_file.setdefault(e.file_name, []).append((e.source_series_id, e.date, e.value))
     assert len(by_file["a_IMF.csv"]) == 6
-    assert by_file["b_IMF.csv"] == [("USA.CPI.CP06.IX.M", "2025-01-01", 7.0)]
+    assert by_file["b_IMF.csv"] == [("WIDE.CP06", "2025-01-01", 7.0)]
     cols = ld.imf_month_columns(lines).where(F.col("file_name") == "b_IMF.csv").orderBy("col_pos").collect()
     assert [(c.col_pos, c.year, c.month) for c in cols] == [(3, 2025, 2), (4, 2025, 1)]
     scan = ld.imf_wide_scan(lines).where((F.col("file_name") == "a_IMF.csv") & (F.col("line_no") == 2)).orderBy("col_pos").collect()
@@ -81,10 +81,10 @@ def _landing(spark, rows):
 
 
 def test_uploads(spark):
-    bls_bad = BLS + ["CUSR0000SA0      \t2024\tM04\t     abc\t\r"]
+    bls_bad = BLS + ["LONG.GOODS      \t2024\tM04\t     abc\t\r"]
     lines = _lines(spark, {"cu.data.1": BLS, "cu.data.2": BLS, "cu.data.3": bls_bad, "a_IMF.csv": IMF, "notes.txt": ["hello"]})
-    landing = _landing(spark, [("cu.data.1", "all_items"), ("cu.data.2", "education"), ("cu.data.3", "all_items"),
-                               ("a_IMF.csv", "all_items"), ("notes.txt", "all_items")])
+    landing = _landing(spark, [("cu.data.1", "invented_goods"), ("cu.data.2", "education"), ("cu.data.3", "invented_goods"),
+                               ("a_IMF.csv", "invented_goods"), ("notes.txt", "invented_goods")])
     res = {r.file_name: r for r in fl.upload_category_load(lines, landing, _catalog(spark)).collect()}
     assert (res["cu.data.1"].sent_count, res["cu.data.1"].skipped_count, res["cu.data.1"].error_count, res["cu.data.1"].success) == (2, 3, 0, True)
     assert (res["cu.data.2"].sent_count, res["cu.data.2"].skipped_count, res["cu.data.2"].error_count, res["cu.data.2"].success) == (0, 3, 1, False)
@@ -107,7 +107,14 @@ def test_audit_and_messages(spark):
 
     m = sorted(msgs, key=lambda r: r.line_no)[0]
     body = json.loads(m.payload)
-    assert m.topic == "prices.raw.bls" and m.msg_key == "bls:CUSR0000SA0:2024-01-01"
+    assert m.topic == "prices.raw.bls" and m.msg_key == "bls:LONG.GOODS:2024-01-01"
     assert list(body) == ["source", "source_series_id", "date", "year", "month", "value", "category",
                           "region", "units", "normalized_series", "frequency", "ingested_at"]
     assert body["year"] == 2024 and body["value"] == 100.0 and body["ingested_at"].endswith("+00:00")
+
+
+def test_long_quoted_notes_and_an_empty_first_cell(spark):
+    note = 'said "" often, ' * 12_000
+    rows = spark.createDataFrame([(f'a,"{note}",1.5',), (",a,b",), ("",), ("a,,",)], "line string")
+    cells = [r.c for r in rows.select(ld.split_csv(F.col("line")).alias("c")).collect()]
+    assert cells == [["a", note.replace('""', '"'), "1.5"], ["", "a", "b"], [""], ["a", "", ""]]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from events_fixture import DROP, MESSAGE_DDL, event, message_rows
 from pricetide.operators.normalize import normalize
-from pricetide.operators.validation import quarantine, valid_events
+from pricetide.operators.validation import classify_messages, quarantine, valid_events
 from pricetide.sources.events import decode_events
 
 
@@ -60,3 +60,9 @@ def test_decode_keeps_text_untrimmed(spark):
     rows = decode_events(df).collect()
     assert len(rows) == 1
     assert rows[0].region == " us " and rows[0].year == "2024" and float(rows[0].value) == 100.0
+
+
+def test_text_behind_a_value_is_not_part_of_it(spark):
+    rows = message_rows([event() + " junk", event(date="2024-01-01\n"), event(value="1.5\n"), event() + "\n"])
+    found = {r.kafka_offset: r.reason for r in classify_messages(spark.createDataFrame(rows, MESSAGE_DDL)).collect()}
+    assert found == {0: "bad_json", 1: "bad_date", 2: "bad_number", 3: None}
