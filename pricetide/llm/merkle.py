@@ -56,14 +56,16 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     The edited text is the original with its last ``floor(n_chars / 2)`` characters
     replaced by as many from the start of the next text (all, if it has fewer); after the
-    last document comes the first. One row per id: of rows with one id the greatest text
-    counts; null ids are one id, before all others. Null texts are empty.
+    last document comes the first. One row per id: of rows with one id the longest text
+    counts, then the greatest; null ids are one id, before all others. Null texts are empty.
 
     Columns: the id, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
     ``edited_fingerprint`` (tree roots), ``near_edited`` and ``near_next`` (likeness).
     """
-    texts = docs.groupBy(docs[id_column].alias("id")).agg(F.coalesce(F.max(docs[text_column]), F.lit("")).alias("text"))
-    known = texts.select("id", F.struct("id", F.char_length("text").alias("n")).alias("this"))
+    rows = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text")).withColumn("n", F.char_length("text"))
+    texts = rows.groupBy("id").agg(F.max(F.struct("n", "text")).alias("whole")).select("id", "whole.text")
+    # Lengths alone say where each text's neighbour is needed; the texts themselves are not sorted.
+    known = rows.groupBy("id").agg(F.max("n").alias("n")).withColumn("this", F.struct("id", "n"))
     last = known.agg(F.max("this")).first()[0]
     around = F.struct(*(F.lit(value).cast(known.schema["this"].dataType[name].dataType).alias(name) for name, value in last.asDict().items())) if last else F.col("before")
     before = carry_forward(known, ["id"], "this", "before", before=True).select("id", F.coalesce("before", around).alias("before"))
