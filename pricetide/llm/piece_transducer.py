@@ -7,29 +7,42 @@ and it is known by its neighbours: two pieces may follow each other only if merg
 joined characters gives the same two back. Such a step costs 0 and any other one is
 infinite, so in the tropical semiring the shortest path is that of the merges.
 
-Words of a batch are composed with the transducer in sorted order, and the states reached
-after a common beginning are kept from one word to the next.
+Each new word of a batch is composed with the transducer by itself, since no piece crosses
+the end of a word; paths of short words are remembered for later batches.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pricetide.llm.encoders import read_vocabulary
 from pricetide.llm.token_counts import even_batches
 
-# Steps between pieces that are remembered at most, and bytes of text whose words are composed together.
+# Steps between pieces and words of at most so many characters that are remembered, and bytes of text whose words are composed together.
 REMEMBERED_STEPS = 1_000_000
+REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 32
 BATCH_BYTES = 12 << 20
 
-_WORDS = re.compile(r" *[^ ]+| +")
+
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Words that no piece crosses: characters that meet in a piece are of one kind, and a word ends where the kind changes."""
+    kind: dict[str, set[str]] = {}
+    for piece in pieces:
+        met = set(piece.lstrip(" "))
+        for other in [kind[c] for c in met if c in kind]:
+            met |= other
+        kind |= dict.fromkeys(met, met)
+    # Kinds with few characters, and those in no piece, are rare in a text and stay together.
+    large = ["".join(map(re.escape, sorted(k))) for k in {id(k): k for k in kind.values()}.values() if len(k) > 32]
+    return re.compile(" *(?:" + "|".join([*(f"[{k}]+" for k in large), f"[^ {''.join(large)}]+"]) + ")| +")
 
 
 class PieceTransducer:
@@ -51,10 +64,15 @@ class PieceTransducer:
         self.scores = [p.score for p in spec.pieces]
         self.texts = texts
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
-        self.longest = max(map(len, self.arcs))
+        self.words = _word_pattern(self.arcs)
+        if not set().union(*self.arcs) <= self.arcs.keys():
+            raise ValueError("pieces with a character that is no piece can't be compiled")
+        # The length of the longest piece with the same first two characters.
+        self.longest = {text[:2]: len(text) for text in sorted(self.arcs, key=len)}
         self.steps: dict[int, bool] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         values = {i: b"" for i, p in enumerate(spec.pieces) if p.type == kinds.CONTROL} | {i: " ⁇ ".encode() for i, p in enumerate(spec.pieces) if p.type == kinds.UNKNOWN} | {i: bytes([b]) for b, i in self.byte_ids.items()}
-        self.values = [values.get(i, t.encode()) for i, t in enumerate(texts)]
+        self.values = pa.array([values.get(i, t.encode()) for i, t in enumerate(texts)], pa.large_binary())
 
     def _merges_back(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first, leaves these two pieces."""
@@ -71,66 +89,73 @@ class PieceTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == [self.texts[left], self.texts[right]]
 
-    def compose(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The ids on the shortest path of each word."""
+    def compose(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        """The ids on the shortest path of each word.
+
+        Longer arcs are tried first, and the first path that costs nothing is the shortest.
+        No other one leads to the same place at no cost, so a dead end is entered once.
+        """
         arcs, steps, longest = self.arcs, self.steps, self.longest
         if len(steps) > REMEMBERED_STEPS:
             steps.clear()
         paths: dict[str, tuple[int, ...]] = {}
-        # After n characters: the last piece of the shortest path (-1: bytes of a character), and where it begins.
-        last, begin, previous = [-1], [0], ""
-        for word in sorted(words):
-            shared, most = 0, min(len(word), len(previous))
-            while shared < most and word[shared] == previous[shared]:
-                shared += 1
-            del last[shared + 1 :], begin[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = arcs.get(word[start:end])
-                    if piece is None:
-                        continue
-                    before = last[start]
-                    if before < 0:
-                        break
-                    step = before << 32 | piece
-                    free = steps.get(step)
-                    if free is None:
-                        free = steps[step] = self._merges_back(before, piece)
-                    if free:
-                        break
+        for word in words:
+            # path: pieces so far (-1: the bytes of a character); begins: where each begins.
+            path, begins, dead, at, before, n = [], [], set(), 0, -1, len(word)
+            size = min(longest.get(word[:2], 1), n)
+            while at < n:
+                while size:
+                    piece = arcs.get(word[at : at + size])
+                    if piece is not None and at + size not in dead:
+                        if before < 0:
+                            break
+                        step = before << 32 | piece
+                        free = steps.get(step)
+                        if free is None:
+                            free = steps[step] = self._merges_back(before, piece)
+                        if free:
+                            break
+                    size -= 1
                 else:
-                    piece, start = -1, end - 1
-                last.append(piece)
-                begin.append(start)
-            path, end = [], len(word)
-            while end:
-                start = begin[end]
-                if last[end] >= 0:
-                    path.append(last[end])
-                else:
-                    path.extend(self.byte_ids[b] for b in reversed(word[start:end].encode()))
-                end = start
-            path.reverse()
+                    if word[at] in arcs or at + 1 in dead:
+                        dead.add(at)
+                        size, at = at - begins[-1] - 1, begins.pop()
+                        path.pop()
+                        before = path[-1] if path else -1
+                        continue
+                    piece, size = -1, 1
+                path.append(piece)
+                begins.append(at)
+                before, at = piece, at + size
+                size = min(longest.get(word[at : at + 2], 1), n - at)
+            if -1 in path:
+                path = [i for piece, begin in zip(path, begins, strict=True) for i in ([piece] if piece >= 0 else [self.byte_ids[b] for b in word[begin].encode()])]
             paths[word] = tuple(path)
-            previous = word
         return paths
 
-    def encode(self, texts: list[str | None]) -> list[array]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text; null and empty texts have none."""
-        split = [_WORDS.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
-        paths = self.compose(set().union(*split))
-        out = []
-        for words in split:
-            ids = array("i")
-            for word in words:
-                ids.extend(paths[word])
-            out.append(ids)
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the leading space that encoding writes; broken bytes become U+FFFD."""
-        values = self.values
-        return b"".join([values[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        split = [self.words.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+        paths = self.compose(set().union(*split).difference(self.known))
+        # Frequent words come early, so what is remembered first stays.
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known |= {word: path for word, path in paths.items() if len(word) <= REMEMBERED_CHARS}
+        paths = self.known | paths
+        ids = [np.fromiter(chain.from_iterable(map(paths.__getitem__, words)), np.int32) for words in split]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list, without the leading space that encoding writes; broken bytes become U+FFFD."""
+        starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+        values = pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), self.values.take(ids.flatten()))
+        joined = pc.binary_join(values, pa.scalar(b"", pa.large_binary()))
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.large_string())
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(ids.is_null(), pa.scalar(None, texts.type), texts).cast(pa.string())
 
 
 _COMPILED: dict[int, PieceTransducer] = {}
@@ -144,7 +169,7 @@ def _compiled(model: bytes) -> PieceTransducer:
     return _COMPILED[key]
 
 
-def _mapped(frame: DataFrame, column: str, into: str, kind: T.DataType, arrow: pa.DataType, work) -> DataFrame:
+def _mapped(frame: DataFrame, column: str, into: str, kind: T.DataType, work) -> DataFrame:
     kept = [f for f in frame.schema.fields if f.name.lower() != into.lower()]
     place = next(i for i, f in enumerate(kept) if f.name == column)
 
@@ -152,7 +177,7 @@ def _mapped(frame: DataFrame, column: str, into: str, kind: T.DataType, arrow: p
         for whole in batches:
             named = pa.record_batch(whole.columns, names=[str(i) for i in range(whole.num_columns)])
             for batch in even_batches(iter([named]), str(place), BATCH_BYTES):
-                yield pa.record_batch([*batch.columns, pa.array(work(batch.column(place)), arrow)], names=[*whole.schema.names, into])
+                yield pa.record_batch([*batch.columns, work(batch.column(place))], names=[*whole.schema.names, into])
 
     return frame.select(*(frame[f.name] for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(into, kind)]))
 
@@ -163,10 +188,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", i
     Null and empty texts get an empty list. A column of the name ``into`` is replaced.
     """
     model = read_vocabulary(model_file)[1]
-    return _mapped(docs, text_column, into, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), lambda column: [np.frombuffer(x, np.int32) if x else [] for x in _compiled(model).encode(column.to_pylist())])
+    return _mapped(docs, text_column, into, T.ArrayType(T.IntegerType()), lambda column: _compiled(model).encode(column.to_pylist()))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the text of each list of piece ids; a null list gives null."""
     model = read_vocabulary(model_file)[1]
-    return _mapped(encoded, ids_column, into, T.StringType(), pa.string(), lambda column: [None if x is None else _compiled(model).decode(x) for x in column.to_pylist()])
+    return _mapped(encoded, ids_column, into, T.StringType(), lambda column: _compiled(model).decode(column))

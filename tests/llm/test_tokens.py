@@ -90,4 +90,4 @@ def test_transducer_on_repetitive_and_mixed_words():
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     draw = np.random.default_rng(3)
     texts = ["".join(draw.choice(list("aabetinhos .\n▁é漢1"), draw.integers(1, 40))) for _ in range(3000)] + ["a" * n for n in range(1, 60)] + [" " * n for n in range(1, 40)]
-    assert [x.tolist() for x in made.encode(texts)] == pieces.encode(texts)
+    assert made.encode(texts).to_pylist() == pieces.encode(texts)
