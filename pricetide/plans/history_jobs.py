@@ -8,6 +8,8 @@ collects data to the driver except one-row bounds. They share one plan:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from pricetide.operators.validation import (
 )
 from pricetide.session import written
 from pricetide.sources import tables
-from pricetide.sources.events import POSITION, decode_events, distinct_messages
+from pricetide.sources.events import ARRIVAL_ORDER, POSITION, decode_events, distinct_messages
 
 HEADLINE = "headline"
 
@@ -47,10 +49,10 @@ def of_series(rows: DataFrame, series: DataFrame | None) -> DataFrame:
     return rows.join(series, "normalized_series", "left_semi") if series else rows
 
 
-def stamped_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid events, normalized and stamped after the stored history."""
+def stamped_events(spark: SparkSession, base_dir: str, sent: DataFrame | None = None) -> DataFrame:
+    """Valid events, normalized and stamped after the stored history; those among ``sent`` if given."""
     base_seq, not_before = history_bounds(tables.stored_history(spark, base_dir))
-    return stamp(normalize(valid_events(messages(spark, base_dir))), base_seq, not_before)
+    return stamp(normalize(valid_events(sent or messages(spark, base_dir))), base_seq, not_before)
 
 
 def observations(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
@@ -98,18 +100,26 @@ def arrival_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strict_event_load(spark: SparkSession, base_dir: str, raise_on_reject: bool = False) -> DataFrame:
-    """The first rejected message in arrival order, or no rows when every event is valid.
+    """The observation table after a load that stops at the first invalid message.
 
-    With ``raise_on_reject`` the job stops with an :class:`InvalidEventError`
-    instead, as the strict streaming load does.
+    Messages that arrived before it are loaded, it and later ones are not. The stop is
+    logged as an error with the message's position and the rule it breaks; with
+    ``raise_on_reject`` it is raised as an :class:`InvalidEventError` once the tables are written.
     """
-    rejected = classify_messages(messages(spark, base_dir)).where(F.col("reason").isNotNull())
-    first = first_rejected(rejected)
-    if raise_on_reject:
-        row = first.first()
-        if row is not None:
-            raise InvalidEventError(f"invalid message {row.asDict()}")
-    return first
+    sent = messages(spark, base_dir)
+    stop = first_rejected(classify_messages(sent).where(F.col("reason").isNotNull())).first()
+    if stop:
+        at = (F.lit(stop[name]).cast(sent.schema[name].dataType).alias(name) for name in ARRIVAL_ORDER)
+        sent = sent.where(F.struct(*ARRIVAL_ORDER) < F.struct(*at))
+    written(raw_events(sent), "strict_event_load_raw")
+    merged = hist.upsert(tables.stored_history(spark, base_dir), as_observations(stamped_events(spark, base_dir, sent)))
+    table = written(merged, "strict_event_load")
+    if stop:
+        said = f"load stopped at invalid message {stop.asDict()}"
+        if raise_on_reject:
+            raise InvalidEventError(said)
+        logging.getLogger(__name__).error(said)
+    return table
 
 
 def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,10 +139,9 @@ def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the history ------------------------------------------------------------
 
 
-def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw archive: the first event per source, id as sent, date and four-place value."""
-    valid = valid_events(messages(spark, base_dir))
-    typed = valid.select(
+def raw_events(sent: DataFrame) -> DataFrame:
+    """Of the valid messages, the first one per source, id as sent, date and four-place value."""
+    typed = valid_events(sent).select(
         *POSITION,
         "source",
         "source_series_id",
@@ -141,7 +150,12 @@ def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
         parse_ymd(F.col("date")).alias("date"),
         F.col("value").try_cast("double").try_cast("decimal(12,4)").alias("value"),
     )
-    return written(hist.raw_archive(stamp(typed, 0)), "raw_archive_load")
+    return hist.raw_archive(stamp(typed, 0))
+
+
+def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw archive: the first event per source, id as sent, date and four-place value."""
+    return written(raw_events(messages(spark, base_dir)), "raw_archive_load")
 
 
 def observation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
