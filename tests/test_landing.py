@@ -118,3 +118,16 @@ def test_long_quoted_notes_and_an_empty_first_cell(spark):
     rows = spark.createDataFrame([(f'a,"{note}",1.5',), (",a,b",), ("",), ("a,,",)], "line string")
     cells = [r.c for r in rows.select(ld.split_csv(F.col("line")).alias("c")).collect()]
     assert cells == [["a", note.replace('""', '"'), "1.5"], ["", "a", "b"], [""], ["a", "", ""]]
+
+
+def test_long_files_are_listed_in_read_order(spark):
+    lines = _lines(spark, {"cu.data.b": BLS[:3], "cu.data.B": BLS[:1], "x_IMF.csv": IMF, "readme.txt": ["free text"]})
+    rows = ld.long_file_scan(lines).orderBy("read_order").collect()
+    assert [tuple(r) for r in rows] == [("cu.data.B", 1, 0), ("cu.data.b", 2, 2)]
+
+
+def test_row_filters_drop_only_their_marker(spark):
+    rows = [("M01", "1.0"), ("M13", "2.0"), ("M02", "-"), (None, "3.0"), ("M03", None), ("M04", "")]
+    parsed = spark.createDataFrame(rows, "period string, value string")
+    assert {tuple(r) for r in fl.drop_annual_average(parsed).collect()} == set(rows) - {("M13", "2.0")}
+    assert {tuple(r) for r in fl.drop_missing_value(parsed).collect()} == set(rows) - {("M02", "-")}
