@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import is_calendar_date
-from pricetide.functions.text import is_integer_text, is_number_text
+from pricetide.functions.text import clean_label, is_integer_text, is_number_text, strip_space
+from pricetide.operators.catalog import series_lookup
 from pricetide.sources.events import (
     ARRIVAL_ORDER,
     POSITION,
@@ -75,6 +76,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return with_payload_fields(messages).withColumn("reason", reject_reason())
 
 
+def recheck(rejected: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rejected messages validated again, with their source cleaned and missing labels looked up.
+
+    A missing category or series is that of the one catalog row with the publisher's id;
+    it stays missing if no row or several have it. ``reason`` is null for messages that now pass.
+    """
+    ids = series_lookup(catalog).groupBy(F.col("source").alias("_source"), F.col("source_series_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("category").alias("_category"), F.first("normalized_series").alias("_series")
+    ).where("_rows = 1")
+    cleaned = rejected.withColumn("source", clean_label(F.col("source")))
+    found = cleaned.join(ids, (F.col("source") == F.col("_source")) & (strip_space(F.col("source_series_id")) == F.col("_id")), "left")
+    filled = found.withColumns({"category": F.coalesce("category", "_category"), "normalized_series": F.coalesce("normalized_series", "_series")})
+    return filled.withColumn("reason", reject_reason()).select(*rejected.columns)
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """One row per rejected message: its position, the reason and the payload."""
     rejected = classify_messages(messages).where(F.col("reason").isNotNull())

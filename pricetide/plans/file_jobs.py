@@ -77,6 +77,11 @@ def upload_category_load(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unmapped_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which publisher series do loads drop because the catalog lacks them, and how much would each add?"""
+    return fl.unmapped_series(_lines(spark, base_dir), tables.catalog(spark, base_dir))
+
+
 def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.file_load_audit(_lines(spark, base_dir), tables.landing_files(spark, base_dir), tables.catalog(spark, base_dir))
 

@@ -17,7 +17,9 @@ from pricetide.functions.dates import parse_ymd
 from pricetide.operators import catalog as cat
 from pricetide.operators import history as hist
 from pricetide.operators import metrics as met
+from pricetide.operators import publishers as pub
 from pricetide.operators import reports as rep
+from pricetide.operators import vintages as vin
 from pricetide.operators.normalize import (
     as_observations,
     history_bounds,
@@ -30,10 +32,11 @@ from pricetide.operators.validation import (
     classify_messages,
     first_rejected,
     quarantine,
+    recheck,
     reject_reason_summary,
     valid_events,
 )
-from pricetide.session import written
+from pricetide.session import new_work_dir, written
 from pricetide.sources import tables
 from pricetide.sources.events import ARRIVAL_ORDER, POSITION, decode_events, distinct_messages
 
@@ -139,9 +142,9 @@ def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the history ------------------------------------------------------------
 
 
-def raw_events(sent: DataFrame) -> DataFrame:
-    """Of the valid messages, the first one per source, id as sent, date and four-place value."""
-    typed = valid_events(sent).select(
+def as_archived(valid: DataFrame) -> DataFrame:
+    """Valid events as the raw archive keeps them: labels as sent, with the parsed date and four-place value."""
+    return valid.select(
         *POSITION,
         "source",
         "source_series_id",
@@ -150,7 +153,11 @@ def raw_events(sent: DataFrame) -> DataFrame:
         parse_ymd(F.col("date")).alias("date"),
         F.col("value").try_cast("double").try_cast("decimal(12,4)").alias("value"),
     )
-    return hist.raw_archive(stamp(typed, 0))
+
+
+def raw_events(sent: DataFrame) -> DataFrame:
+    """Of the valid messages, the first one per source, id as sent, date and four-place value."""
+    return hist.raw_archive(stamp(as_archived(valid_events(sent)), 0))
 
 
 def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,6 +187,47 @@ def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.revision_history(observations(spark, base_dir))
 
 
+def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The observation table after rejected messages were validated again under today's catalog.
+
+    Their source is cleaned first, and a missing category or series is looked up by the
+    publisher's id. Messages that now pass arrive after the whole history and join the raw
+    archive; the others stay in quarantine with the reason that now holds.
+    """
+    sent = messages(spark, base_dir)
+    rejected = distinct_messages(classify_messages(sent).where(F.col("reason").isNotNull()))
+    checked = written(recheck(rejected, tables.catalog(spark, base_dir)), "quarantine_replay_checked")
+    passing = checked.where(F.col("reason").isNull())
+    written(checked.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload"), "quarantine_replay_rest")
+
+    known = written(observations(spark, base_dir), "quarantine_replay_history")
+    base_seq, not_before = history_bounds(known)
+    archived = stamp(as_archived(valid_events(sent)), 0).unionByName(stamp(as_archived(passing), base_seq))
+    written(hist.raw_archive(archived), "quarantine_replay_raw")
+    return written(hist.upsert(known, as_observations(stamp(normalize(passing), base_seq, not_before))), "quarantine_replay")
+
+
+def arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored row and valid event with its place in the arrival order and the time it came in."""
+    stored = tables.stored_history(spark, base_dir)
+    base_seq, _ = history_bounds(stored)
+    events = stamp(normalize(valid_events(messages(spark, base_dir)), keep=[*POSITION, "published_at"]), base_seq)
+    return stored.withColumn("arrived_at", F.col("created_at")).select(*vin.ARRIVAL_COLUMNS).unionByName(
+        events.withColumn("arrived_at", F.col("published_at")).select(*vin.ARRIVAL_COLUMNS)
+    )
+
+
+def revision_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many months after the observation month do each publisher's revisions arrive?"""
+    return vin.revision_lag_profile(arrivals(spark, base_dir))
+
+
+def vintage_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What did each series' latest value and yearly change read at every past quarter start?"""
+    merged = written(vin.by_first_vintage(arrivals(spark, base_dir)), "vintage_snapshots")
+    return vin.vintage_snapshots(merged, F.lit(merged.agg(F.max("known")).first()[0]).cast("date"))
+
+
 def replay_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid message classed as new point, revision, repeat or sub-4-decimal change."""
     stored = tables.stored_history(spark, base_dir)
@@ -225,6 +273,21 @@ def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     return met.source_divergence(derived(spark, base_dir))
 
 
+def series_month_matrix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both publishers' latest value and yearly change per catalog series and month.
+
+    The same rows go to ``out_dir`` as CSV with a header, sorted by category and date.
+    """
+    matrix = written(pub.series_month_matrix(latest(spark, base_dir), tables.catalog(spark, base_dir)), "series_month_matrix")
+    rep.write_csv(matrix.orderBy("category", "date"), out_dir or new_work_dir(spark, "series_month_matrix_csv"))
+    return matrix
+
+
+def spliced_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One long index per series from both publishers."""
+    return pub.spliced_index(latest(spark, base_dir))
+
+
 def approx_yoy_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return met.approx_yoy_quantiles(derived(spark, base_dir))
 
