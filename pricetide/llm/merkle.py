@@ -63,17 +63,18 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ``edited_fingerprint`` (tree roots), ``near_edited`` and ``near_next`` (likeness).
     """
     rows = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text")).withColumn("n", F.char_length("text"))
-    texts = rows.groupBy("id").agg(F.max(F.struct("n", "text")).alias("whole")).select("id", "whole.text")
+    # Structs of an id are equal for null ids too, so texts stay where grouping dealt them when they are joined.
+    texts = rows.groupBy(F.struct("id").alias("key")).agg(F.max(F.struct("n", "text")).alias("whole")).select("key", "whole.text")
     # Lengths alone say where each text's neighbour is needed; the texts themselves are not sorted.
     known = rows.groupBy("id").agg(F.max("n").alias("n")).withColumn("this", F.struct("id", "n"))
     last = known.agg(F.max("this")).first()[0]
     around = F.struct(*(F.lit(value).cast(known.schema["this"].dataType[name].dataType).alias(name) for name, value in last.asDict().items())) if last else F.col("before")
-    before = carry_forward(known, ["id"], "this", "before", before=True).select("id", F.coalesce("before", around).alias("before"))
-    heads = texts.join(before, texts["id"].eqNullSafe(before["id"])).select(
-        F.col("before.id").alias("to"), F.substring(texts["text"], F.lit(1), F.floor(F.col("before.n") / 2).cast("int")).alias("head"), spans(texts["text"]).alias("next_spans"))
+    before = carry_forward(known, ["id"], "this", "before", before=True).select(F.struct("id").alias("key"), F.coalesce("before", around).alias("before"))
+    heads = texts.join(before, "key").select(
+        F.struct("before.id").alias("to"), F.substring(texts["text"], F.lit(1), F.floor(F.col("before.n") / 2).cast("int")).alias("head"), spans(texts["text"]).alias("next_spans"))
     n = F.char_length("text")
-    joined = texts.join(heads, texts["id"].eqNullSafe(heads["to"])).select(
-        "id", "text", n.alias("n_chars"), F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), "head").alias("edited"), "next_spans")
+    joined = texts.join(heads, texts["key"] == heads["to"]).select(
+        "key.id", "text", n.alias("n_chars"), F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), "head").alias("edited"), "next_spans")
     own = joined.select("*", spans(F.col("text")).alias("own_spans"))
     return own.select(
         F.col("id").alias(id_column), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), root(F.col("text")).alias("fingerprint"), root(F.col("edited")).alias("edited_fingerprint"),
