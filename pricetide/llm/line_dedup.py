@@ -1,9 +1,9 @@
 """Removing lines that repeat, word for word or nearly, anywhere in a corpus.
 
-A line's shingles are stretches of characters, each from a word's start into the next word. Minima of
-their hashes under many permutations form bands; lines that share a band are compared on
-their full shingle sets, similar ones are joined to components over any number of steps,
-and of each component only the first line stays.
+A line's shingles are all its runs of five characters, so scripts without spaces count like
+others. Minima of their hashes under many permutations form bands; lines that share a band
+are compared on their full shingle sets, similar ones are joined to components over any
+number of steps, and of each component only the first line stays.
 """
 
 from __future__ import annotations
@@ -19,12 +19,18 @@ BANDS, BAND_ROWS = 6, 3
 SIMILAR_PERCENT = 80
 # Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 16
+SHINGLE_CHARS = 5
 
 
 def _shingles(line: Column) -> Column:
-    """Hashes of the stretch from each word's start to the third character of the next word."""
-    words = F.split(line, " ")
-    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, F.substring(after, 1, 3)))
+    """Hashes of all runs of SHINGLE_CHARS characters; ``line`` must have at least one."""
+    width = 4 * SHINGLE_CHARS
+
+    def runs(codes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.octet_length(codes) - (width - 1), F.lit(4)), lambda i: F.xxhash64(F.substring(codes, i, F.lit(width))))
+
+    # Four bytes for each character: a run is found without counting from the line's start.
+    return F.transform(F.array(F.encode(line, "UTF-32")), runs)[0]
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -67,6 +67,15 @@ def test_repeated_lines_go_and_others_stay(spark, odd_docs):
     assert line_dedup.drop_repeated_lines(odd_docs.where("false")).count() == 0
 
 
+def test_lines_that_differ_in_one_character_are_near_copies(spark):
+    spaced = "Several careful gardeners planted seventeen different vegetables behind the old railway station yesterday"
+    # Made-up text without spaces: eighty characters, all different.
+    unspaced = "".join(chr(0x4E00 + 7 * k) for k in range(80))
+    rows = [(1, spaced), (2, spaced.replace("different", "diferent")), (3, unspaced), (4, unspaced[:40] + "\u9fa0" + unspaced[41:]), (5, unspaced[::-1])]
+    found = {r.doc_id: r.lines_dropped for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 0, 2: 1, 3: 0, 4: 1, 5: 0}
+
+
 def test_no_long_line_is_left_twice(docs):
     rest = line_dedup.drop_repeated_lines(docs)
     lines = rest.select(F.explode(F.split("text", "\n")).alias("line")).where("char_length(trim(line)) >= 16")
