@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from pricetide.llm import language, line_dedup, near_dedup, packing, quality
 from pricetide.llm.encoders import tokenizer_path
-from pricetide.llm.jobs import BYTE_BPE, graded
+from pricetide.llm.jobs import BYTE_BPE, CLEAN, graded
 from pricetide.llm.membership import with_possible
 from pricetide.llm.storage import stored
 from pricetide.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that are more likely poor than good text; also null and empty ones."""
+    """Drop documents that are more likely poor or toxic than good and clean; also null and empty ones."""
     model = quality.fit_grades(docs, graded(read_table(spark, tables, "labels")))
-    return quality.grade_documents(docs, model).where("selected").select(docs.columns)
+    return quality.grade_documents(docs, model, grade=CLEAN).where("selected").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

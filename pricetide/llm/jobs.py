@@ -16,6 +16,9 @@ from pricetide.sources.tables import read_table
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
+# The grade of good text that is not toxic.
+CLEAN = 2
+
 URL_RULES = """
     SELECT * FROM VALUES
       ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
@@ -27,14 +30,14 @@ URL_RULES = """
 def graded(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade``: 0 for poor text, 1 for good text that is toxic, 2 for good text that is not."""
     good, toxic = F.col("quality"), F.col("toxic")
-    return labels.select("doc_id", F.when(good == 0, 0).when((good == 1) & (toxic == 1), 1).when((good == 1) & (toxic == 0), 2).alias("grade"))
+    return labels.select("doc_id", F.when(good == 0, 0).when((good == 1) & (toxic == 1), 1).when((good == 1) & (toxic == 0), CLEAN).alias("grade"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Which documents are well written? Grades every document from the rated ones."""
+    """Which documents are well written and not toxic? Grades every document from the rated ones."""
     docs = read_table(spark, tables, "documents")
     model = quality.fit_grades(docs, graded(read_table(spark, tables, "labels")))
-    return quality.grade_documents(docs.select("doc_id", "text"), model).drop("text")
+    return quality.grade_documents(docs.select("doc_id", "text"), model, grade=CLEAN).drop("text")
 
 
 def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,7 +67,7 @@ def _long_text_words(data: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+def distinct_shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct hashes of ``size`` words in a row; all words as one if there are fewer."""
     if not len(words):
         return words
@@ -79,17 +79,23 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and distinct shingle hashes of each text."""
+def word_lists(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and the hashes of all words of each text, in order."""
     data, offsets = utf8_arrays(column)
     for first, last in row_groups(offsets):
         part = data[offsets[first] : offsets[last]]
         if len(part) > CHUNK_BYTES:
-            yield first, _shingles(_long_text_words(part), size)
+            yield first, _long_text_words(part)
             continue
         words, starts = word_hashes(part, offsets[first : last + 1] - offsets[first])
         for row in range(first, last):
-            yield row, _shingles(words[starts[row - first] : starts[row - first + 1]], size)
+            yield row, words[starts[row - first] : starts[row - first + 1]]
+
+
+def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and distinct shingle hashes of each text."""
+    for row, words in word_lists(column):
+        yield row, distinct_shingles(words, size)
 
 
 def _bands(sets: list[np.ndarray]) -> np.ndarray:

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from pricetide.llm import jobs, language, quality
@@ -13,6 +15,24 @@ def test_quality_of_documents_it_has_not_seen(spark, docs, tables):
     assert all(r.reach_probability <= r.expected_grade <= 2 for r in rows)
 
 
+def selected_by_grade(spark, spoil):
+    """Shares of made-up documents that are selected, by grade; ``spoil`` turns the words of every ninth into a worse text and its grade."""
+    draw = random.Random(1)
+    words = ["".join(draw.choices("aeionrstl", k=draw.randint(2, 8))) for _ in range(800)]
+    texts = [draw.choices(words, k=draw.randint(100, 400)) for _ in range(900)]
+    rows = [(i, *(spoil(text) if i % 9 == 0 else (" ".join(text), 2))) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality.fit_grades(frame, frame.where("doc_id % 2 = 0").select("doc_id", "grade"))
+    found = quality.grade_documents(frame.where("doc_id % 2 = 1"), model, grade=jobs.CLEAN)
+    return {r.grade: r.share for r in found.groupBy("grade").agg(F.avg(F.col("selected").cast("int")).alias("share")).collect()}
+
+
+def test_a_few_insults_in_a_long_text_are_enough(spark):
+    # "blarg" and "snozz" stand for insults.
+    shares = selected_by_grade(spark, lambda text: (" ".join([*text[:50], "Blarg,", *text[50:], "snozz!"]), 1))
+    assert shares[1] <= 0.05 and shares[2] >= 0.98
+
+
 def test_quality_of_odd_rows(docs, odd_docs, spark):
     model = quality.fit_grades(odd_docs, spark.createDataFrame([(4, 1), (6, 0), (8, 2), (None, 1), (5, None)], "doc_id long, grade int"), rounds=5)
     rows = quality.grade_documents(odd_docs, model).collect()
