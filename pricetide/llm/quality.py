@@ -2,8 +2,8 @@
 
 A cumulative-link (proportional odds) regression: one weight for each feature, shared by
 all grades, and one ascending threshold between neighbouring grades. Features are the shares
-of hashed character n-grams, and which words occur at all, since a few insults hardly change
-the shares of a long text.
+of hashed character n-grams, which words occur at all, since a few insults hardly change the
+shares of a long text, and how much of the text repeats itself, which shares cannot show.
 ``P(grade >= k) = sigmoid(score - threshold[k])``, so one score gives the expected grade
 and the probability of reaching any grade.
 """
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.llm.grams import gram_parts, weighted_sums
-from pricetide.llm.near_dedup import word_lists
+from pricetide.llm.near_dedup import distinct_shingles, word_lists
 
 GRAM = 3
 BUCKETS = 1 << 16
-# Buckets of words come after those of n-grams.
+# Buckets of words come after those of n-grams, then one for each degree of repetition.
 WORD_BUCKETS = 1 << 18
-FEATURES = BUCKETS + WORD_BUCKETS
-# What a word counts, where all n-grams of a text together count 1.
+DEGREES = 8
+FEATURES = BUCKETS + WORD_BUCKETS + DEGREES
+# What a word or a degree counts, where all n-grams of a text together count 1.
 PRESENCE = 0.2
 # Words have a weight only if the grades of their texts are so many standard errors off the average; chance hardly gets there.
 LEAST_ERRORS = 5.0
@@ -49,11 +50,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _presences(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and features of each text that has words: its distinct words."""
+    """Row number and features of each text that has words: its distinct words and its degree of repetition."""
     plain = pc.replace_substring_regex(column, r"[\x00-@\[-`{-\x7f]+", " ")
     for row, words in word_lists(plain):
         if len(words):
-            yield row, BUCKETS + np.unique(words % np.uint64(WORD_BUCKETS)).astype(np.int64)
+            triples = max(1, len(words) - 2)
+            degree = DEGREES * (triples - len(distinct_shingles(words, 3))) // triples
+            yield row, np.append(BUCKETS + np.unique(words % np.uint64(WORD_BUCKETS)).astype(np.int64), BUCKETS + WORD_BUCKETS + degree)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,7 @@ def _descend(grades: np.ndarray, buckets: np.ndarray, shares: np.ndarray, length
     texts = np.bincount(buckets, minlength=FEATURES)
     off = [np.abs(np.bincount(buckets, (above[:, k] - share)[rows], FEATURES)) / np.sqrt(np.maximum(1, texts) * share * (1 - share)) for k, share in enumerate(seen)]
     telling = np.max(off, axis=0) >= LEAST_ERRORS
-    telling[:BUCKETS] = True
+    telling[:BUCKETS] = telling[-DEGREES:] = True
     rows, shares, buckets = (x[telling[buckets]] for x in (rows, shares, buckets))
     weights, thresholds = np.zeros(FEATURES), np.log((1 - seen) / seen)
     state = [np.zeros(FEATURES), np.zeros(FEATURES), np.zeros_like(thresholds), np.zeros_like(thresholds)]

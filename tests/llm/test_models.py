@@ -33,6 +33,11 @@ def test_a_few_insults_in_a_long_text_are_enough(spark):
     assert shares[1] <= 0.05 and shares[2] >= 0.98
 
 
+def test_one_sentence_many_times_is_poor(spark):
+    shares = selected_by_grade(spark, lambda text: (" ".join(text[:6] * 40), 0))
+    assert shares[0] <= 0.05 and shares[2] >= 0.98
+
+
 def test_quality_of_odd_rows(docs, odd_docs, spark):
     model = quality.fit_grades(odd_docs, spark.createDataFrame([(4, 1), (6, 0), (8, 2), (None, 1), (5, None)], "doc_id long, grade int"), rounds=5)
     rows = quality.grade_documents(odd_docs, model).collect()
