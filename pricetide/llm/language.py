@@ -2,7 +2,8 @@
 
 Letters are lower-cased and everything else counts as a space. Each text's n-grams are
 scored against a matrix of log-probabilities (buckets x languages) that is broadcast;
-its size depends on the number of languages alone.
+its size depends on the number of languages alone. A text that every language explains
+worse than n-grams drawn evenly from all buckets is in none of them.
 """
 
 from __future__ import annotations
@@ -66,7 +67,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the learned ones.
 
     Texts that are null or hold no letter are ``und`` with score 0, as is every text if
-    no language was learned. Ties go to the first language in alphabetical order.
+    no language was learned. Random letters and languages that were not learned are
+    ``und`` too, with the score of the likeliest learned language. Ties go to the first language in alphabetical order.
     Columns of ``docs`` with one of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -79,10 +81,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             *columns, letters = batch.columns
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             if len(names) > 1:
-                sums, _ = weighted_sums(batch.column(place), shared.value.log_probabilities, GRAM, letters_only)
+                sums, totals = weighted_sums(batch.column(place), shared.value.log_probabilities, GRAM, letters_only)
                 likely = np.exp(sums - sums.max(axis=1, keepdims=True))
                 known = letters.to_numpy(zero_copy_only=False).astype(bool)
-                best = np.where(known, likely.argmax(axis=1), best)
+                explained = sums.max(axis=1) >= -np.log(BUCKETS) * totals
+                best = np.where(known & explained, likely.argmax(axis=1), best)
                 score = np.where(known, likely.max(axis=1) / likely.sum(axis=1), 0.0)
             yield pa.record_batch([*columns, pa.array(names[best], pa.string()), pa.array(score)], names=[*batch.schema.names[:-1], "lang_pred", "score"])
 

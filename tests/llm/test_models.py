@@ -53,6 +53,17 @@ def test_language_of_held_out_documents(spark, docs, tables):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
+def test_texts_in_no_learned_language(spark, docs):
+    draw = random.Random(1)
+    # Made-up gibberish of random letters, then real sentences in languages that the documents lack.
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(80)) for _ in range(50)]
+    texts += ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", "Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。"]
+    model = language.fit_languages(docs)
+    assert {r.lang_pred for r in language.identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()} == {"und"}
+    lettered = docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    assert language.identify_languages(lettered, model).where("lang_pred = 'und'").count() <= 0.002 * lettered.count()
+
+
 def test_language_of_odd_rows(docs, odd_docs):
     rows = language.identify_languages(odd_docs, language.fit_languages(docs)).collect()
     assert {(r.doc_id, r.lang_pred, r.score) for r in rows if r.doc_id in (1, 2, 3)} == {(i, "und", 0.0) for i in (1, 2, 3)}
