@@ -123,11 +123,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
 
     Ties go to the smaller id; a query with fewer candidates gets them all. Vectors that
     are null, zero or hold null or non-finite components take no part, nor do null ids;
+    of rows that repeat an id the one with the greatest vector counts;
     vectors are only compared with those of their own length. Each pair of a query block
     and an index block is one small task, whose best ``k`` per query go on.
     """
-    base = vectors.select(vectors[id_column].cast("long").alias("id"), vectors[vector_column].alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
-    asked = queries.select(queries[id_column].cast("long").alias("id"), queries[vector_column].alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
+    def each_once(rows: DataFrame) -> DataFrame:
+        known = rows.select(rows[id_column].cast("long").alias("id"), rows[vector_column].alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
+        return known.groupBy("id").agg(F.max("vector").alias("vector"))
+
+    base, asked = each_once(vectors), each_once(queries)
     index, search = _stored_blocks(base, INDEX_BLOCK, "i"), _stored_blocks(asked, QUERY_BLOCK, "q")
     n_index, n_search = index.count(), search.count()
     index = index.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(max(0, n_search - 1)))))
@@ -155,5 +159,4 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
 
     pairs = index.groupBy("i", "q").cogroup(search.groupBy("i", "q")).applyInArrow(compare, f"query_id long, `{id_column}` long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col(id_column))
-    # Rows that repeat an id count once.
-    return pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_column, "score")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_column, "score")

@@ -31,6 +31,13 @@ def test_odd_vectors_ties_and_other_lengths(spark):
     assert neighbours.nearest(vectors.where("false"), vectors).count() == 0
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(30)]
+    vectors = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest(vectors, vectors, k=20).collect()}
+    assert found == exact_nearest(rows, range(30), 20)
+
+
 def test_estimates_lie_within_their_bounds():
     draw = np.random.default_rng(1)
     vectors, query = draw.standard_normal((4000, 48)) * 3, draw.standard_normal(48)
