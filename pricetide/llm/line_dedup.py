@@ -42,8 +42,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _signatures(lines: DataFrame) -> DataFrame:
     """``key`` and its bands for each distinct line."""
     grams = lines.select("key", F.explode(_shingles(F.col("line"))).alias("gram"))
-    # Flipping the same bits of all hashes is a permutation; constants come from a hash of their number.
-    low = [F.min(F.col("gram").bitwiseXOR(F.xxhash64(F.lit("permutation"), F.lit(k)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
+    # Each permutation flips other bits and hashes anew; flipped bits alone would leave the minima dependent on each other.
+    low = [F.min(F.xxhash64(F.col("gram").bitwiseXOR(F.xxhash64(F.lit("permutation"), F.lit(k))))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
     bands = (F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS))
     return grams.groupBy("key").agg(*low).select("key", *bands)
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pytest
@@ -76,6 +77,20 @@ def test_lines_that_differ_in_one_character_are_near_copies(spark):
     assert found == {1: 0, 2: 1, 3: 0, 4: 1, 5: 0}
 
 
+def test_bands_miss_few_similar_lines(spark):
+    # Made-up lines of 22 letters; with two new ones at the end they have 16 of 20 shingles in common.
+    draw = random.Random(1)
+    rows = []
+    for i in range(20_000):
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=22))
+        rows += [(2 * i, line), (2 * i + 1, line[:20] + "01")]
+    bands = line_dedup._signatures(spark.createDataFrame(rows, "key long, line string"))
+    names = [f"b{k}" for k in range(line_dedup.BANDS)]
+    met = bands.groupBy(F.expr("key div 2")).agg(*(F.countDistinct(n).alias(n) for n in names)).where(" OR ".join(f"{n} = 1" for n in names)).count()
+    # Independent minima miss (1 - 0.8 ** 3) ** 6 of the pairs, 1 in 74.
+    assert 0.010 < 1 - met / 20_000 < 0.017
+
+
 def test_no_long_line_is_left_twice(docs):
     rest = line_dedup.drop_repeated_lines(docs)
     lines = rest.select(F.explode(F.split("text", "\n")).alias("line")).where("char_length(trim(line)) >= 16")
