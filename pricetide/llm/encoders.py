@@ -20,7 +20,7 @@ import numpy as np
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Encode = Callable[[str], np.ndarray]
-_BUILT: dict[tuple[str, int], Encode] = {}
+_BUILT: dict[tuple[str, int, bool], Encode] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,33 +60,67 @@ def _as_ranks(spec: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:
     return (ranks, special) if len(ranks) == 256 + len(merges) else None
 
 
-def _build(kind: str, content: bytes) -> Encode:
+def _exact(content: bytes, plain: bool) -> Encode:
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_str(content.decode())
+    exact.no_padding()
+    exact.no_truncation()
+    exact.encode_special_tokens = plain
+    return lambda text: np.asarray(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _build(kind: str, content: bytes, plain: bool) -> Encode:
     if kind == ".model":
         import sentencepiece
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda text: np.asarray(pieces.encode(text), np.uint32)
-    if ranks := _as_ranks(json.loads(content)):
-        import tiktoken
+    ranks = _as_ranks(json.loads(content))
+    if not ranks:
+        return _exact(content, plain)
+    import tiktoken
 
-        fast = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks[0], special_tokens=ranks[1])
-        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
-    from tokenizers import Tokenizer
+    fast = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks[0], special_tokens=ranks[1])
+    special, slow = set() if plain else "all", []
 
-    exact = Tokenizer.from_str(content.decode())
-    exact.no_padding()
-    exact.no_truncation()
-    return lambda text: np.asarray(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+        except ValueError:  # a run of white space that is too long for its pattern matcher
+            if not slow:
+                slow.append(_exact(content, plain))
+            return slow[0](text)
+
+    return encode
 
 
-def encoder(vocabulary: tuple[str, bytes]) -> Encode:
-    """Text -> token ids, without begin, end or other added tokens. Built once in each worker process."""
-    key = (vocabulary[0], hash(vocabulary[1]))
+def encoder(vocabulary: tuple[str, bytes], plain: bool = False) -> Encode:
+    """Text -> token ids, without begin, end or other added tokens. Built once in each worker process.
+
+    ``plain``: the strings of special tokens are ordinary text.
+    """
+    key = (vocabulary[0], hash(vocabulary[1]), plain)
     if key not in _BUILT:
-        _BUILT[key] = _build(*vocabulary)
+        _BUILT[key] = _build(*vocabulary, plain)
     return _BUILT[key]
 
 
+def token_bytes(vocabulary: tuple[str, bytes]) -> list[bytes]:
+    """The bytes of text that each id stands for, in a byte-level ``.json`` or a ``.model`` file."""
+    kind, content = vocabulary
+    if kind == ".model":
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
+        names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        return [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+    spec, letters = json.loads(content), _byte_letters()
+    added = {t["id"]: t["content"].encode() for t in spec.get("added_tokens") or []}
+    known = {i: bytes(letters[c] for c in word) for word, i in spec["model"]["vocab"].items() if i not in added} | added
+    return [known.get(i, b"") for i in range(max(known) + 1)]
+
+
 # Between a character and the white space after it, a byte-level pattern always splits.
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=\s)")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import language, line_dedup, merkle, near_dedup, neighbours, packing, piece_transducer, quality, token_counts, url_rules
+from pricetide.llm import alignment, language, language_model, line_dedup, merkle, near_dedup, neighbours, packing, piece_transducer, quality, token_counts, url_rules
 from pricetide.llm.encoders import tokenizer_path
 from pricetide.sources.tables import read_table
 
@@ -95,3 +95,15 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, percent=85)
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely is every document under a language model of the four fifths that are not held out?"""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(read_table(spark, tables, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How do the byte-level tokens and the pieces of every document correspond?"""
+    return alignment.align_tokens(read_table(spark, tables, "documents"), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
