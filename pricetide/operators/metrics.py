@@ -36,15 +36,16 @@ def _series_window():
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def lag_change_and_mean(latest: DataFrame, lags: dict[str, int], widths: dict[str, int]) -> DataFrame:
+def lag_change_and_mean(latest: DataFrame, lags: dict[str, int], widths: dict[str, int], within: tuple[str, ...] = ()) -> DataFrame:
     """Percent changes over the given row lags and means over the given widths.
 
     ``lags`` maps an output name to a number of rows back; ``widths`` maps an
     output name to a frame width (this row and ``width - 1`` before it, at
     most a million). All outputs share one window, so Spark plans a single
-    sort per series.
+    sort per series. ``within`` names columns that a series fixes; rows that are already
+    partitioned by them are not shuffled again.
     """
-    w = _series_window()
+    w = Window.partitionBy(*within, *SERIES).orderBy("date")
     u = F.col("_u")
     cols = {}
     for name, n in lags.items():

@@ -36,6 +36,7 @@ from pricetide.operators.validation import (
     reject_reason_summary,
     valid_events,
 )
+from pricetide.plans.closing import close_months
 from pricetide.session import new_work_dir, written
 from pricetide.sources import tables
 from pricetide.sources.events import ARRIVAL_ORDER, POSITION, decode_events, distinct_messages
@@ -207,6 +208,16 @@ def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return written(hist.upsert(known, as_observations(stamp(normalize(passing), base_seq, not_before))), "quarantine_replay")
 
 
+def monthly_close(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """What did each month's events change in the history and its metrics?
+
+    Closes all months on top of the stored history, oldest first. A run that failed is
+    taken up again with the same ``root``.
+    """
+    events = valid_events(messages(spark, base_dir))
+    return close_months(spark, root or new_work_dir(spark, "monthly_close"), tables.stored_history(spark, base_dir), events).report()
+
+
 def arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored row and valid event with its place in the arrival order and the time it came in."""
     stored = tables.stored_history(spark, base_dir)
