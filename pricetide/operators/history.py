@@ -15,7 +15,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exact import pct_change
@@ -122,16 +122,17 @@ def replay_classes(history: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select("topic", "kafka_partition", "kafka_offset", cls.alias("class"))
 
 
-def raw_archive(valid_typed: DataFrame) -> DataFrame:
+def raw_archive(valid_typed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """First arrival per ``(source, source_series_id as sent, date, four-place value)``.
 
     ``valid_typed`` holds valid events with the payload, the id as sent, the
     category as sent, the parsed ``date``, the four-place ``value`` and
-    ``ingest_seq`` (arrival order). Later events with a key add nothing.
+    ``ingest_seq`` (arrival order). Later events with a key add nothing. ``keep_arrival``
+    adds the first event's ``ingest_seq`` as ``arrival``.
     """
     key = ["source", "source_series_id", "date", "value"]
     first = valid_typed.groupBy(*key).agg(
-        F.min_by(F.struct("category", "payload", "kafka_offset"), "ingest_seq").alias("f")
+        F.min_by(F.struct("category", "payload", "kafka_offset"), "ingest_seq").alias("f"), F.min("ingest_seq").alias("arrival")
     )
     return first.select(
         "source",
@@ -141,4 +142,19 @@ def raw_archive(valid_typed: DataFrame) -> DataFrame:
         "date",
         "value",
         F.col("f.kafka_offset").alias("arrival_offset"),
+        *(["arrival"] if keep_arrival else []),
     )
+
+
+def revision_alerts(observations: DataFrame, first_seq: int, threshold_pct: float) -> DataFrame:
+    """Versions that moved their point's latest value by at least ``threshold_pct`` percent when they arrived.
+
+    ``observations`` is the merged history; versions from ``first_seq`` on count as new. The
+    order of arrival decides what a version replaced, not the batch it came with. A version
+    that replaced a zero is always reported, without a percentage.
+    """
+    arrived = Window.partitionBy(*POINT).orderBy("ingest_seq")
+    seen = observations.select(*POINT, "ingest_seq", F.lag("value").over(arrived).alias("old_value"), F.col("value").alias("new_value"))
+    moved = seen.where((F.col("ingest_seq") >= first_seq) & F.col("old_value").isNotNull())
+    changed = moved.withColumn("change_pct", pct_change(F.col("new_value"), F.col("old_value")))
+    return changed.where((F.col("old_value") == 0) | (F.abs("change_pct") >= F.lit(threshold_pct)))

@@ -119,6 +119,19 @@ def arrival_number(base_seq: int, topics: tuple[str, ...] = SUBSCRIBED_TOPICS) -
     )
 
 
+def position_of(arrival: str, base_seq: int, topics: tuple[str, ...] = SUBSCRIBED_TOPICS) -> list[Column]:
+    """The topic position that :func:`arrival_number` gave this number."""
+    ordered = sorted(topics)
+    place = F.col(arrival) - F.lit(base_seq)
+    topic_and_offset = F.shiftright(place, PARTITION_SLOTS.bit_length() - 1)
+    topic = F.pmod(topic_and_offset, F.lit(len(ordered)))
+    return [
+        F.element_at(F.array(*[F.lit(t) for t in ordered]), (topic + 1).cast("int")).alias("topic"),
+        F.pmod(place, F.lit(PARTITION_SLOTS)).cast("int").alias("kafka_partition"),
+        ((topic_and_offset - topic).cast("decimal(20,0)") / F.lit(len(ordered))).cast("long").alias("kafka_offset"),
+    ]
+
+
 def history_bounds(history: DataFrame) -> tuple[int, object]:
     """(next free ingest_seq, greatest created_at) of a stored history.
 

@@ -38,15 +38,18 @@ POINTS = (
 REPORT = "close_month date, events bigint, new_versions bigint, new_points bigint, changed_values bigint, changed_metrics bigint"
 
 
-def by_close(valid: DataFrame, series_folders: int) -> DataFrame:
-    """Valid messages merged to one row per UTC month of publication and record hash.
+def by_close(valid: DataFrame, series_folders: int, closed_in: Column | None = None) -> DataFrame:
+    """Valid messages merged to one row per record hash and month in which they are closed.
+
+    That is the UTC month of publication unless ``closed_in`` says otherwise.
 
     ``close_month``, ``folder`` of the series, ``events``, the observation columns, with the
     order of arrival as ``ingest_seq`` and no ``created_at``. Redelivered messages count once.
     """
-    published = F.to_utc_timestamp("published_at", F.current_timezone())
+    if closed_in is None:
+        closed_in = F.trunc(F.to_utc_timestamp("published_at", F.current_timezone()), "month")
     events = normalize(valid, keep=[*POSITION, "published_at"]).dropDuplicates(POSITION)
-    placed = events.select("*", F.trunc(published, "month").alias("close_month"), arrival_number(0).alias("ingest_seq"))
+    placed = events.select("*", closed_in.alias("close_month"), arrival_number(0).alias("ingest_seq"))
     first = [c for c in FIRST if c != "created_at"]
     merged = placed.groupBy("close_month", "record_hash").agg(
         F.count(F.lit(1)).alias("events"), F.min_by(F.struct(*first), "ingest_seq").alias("first"), F.max_by(F.struct(*LAST), "ingest_seq").alias("last")
@@ -210,12 +213,12 @@ class ClosedHistory:
         return fresh.select("folder", *now.columns, *(F.when(F.col("reached"), F.col(m)).otherwise(F.col(f"old_{m}")).alias(m) for m in METRICS))
 
 
-def close_months(spark: SparkSession, root: str, history: DataFrame, valid: DataFrame, **sizes) -> ClosedHistory:
+def close_months(spark: SparkSession, root: str, history: DataFrame, valid: DataFrame, closed_in: Column | None = None, **sizes) -> ClosedHistory:
     """Close every month of the ``valid`` messages on top of ``history``, oldest first; closed months are left alone."""
     closed = ClosedHistory(spark, root, **sizes)
     base_seq, not_before = history_bounds(history)
     closed.start(history)
-    deltas = closed.log.read([closed.log.write(by_close(valid, closed.series_folders), "deltas", ("close_month",))], None)
+    deltas = closed.log.read([closed.log.write(by_close(valid, closed.series_folders, closed_in), "deltas", ("close_month",))], None)
     months = deltas.groupBy("close_month").agg(F.sum("events").alias("events"), F.min("ingest_seq").alias("low"), F.max("ingest_seq").alias("high"), F.collect_set("folder").alias("folders"))
     for month in months.orderBy("close_month").collect():
         own = deltas.where(F.col("close_month") == month.close_month)

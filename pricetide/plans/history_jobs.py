@@ -127,9 +127,13 @@ def strict_event_load(spark: SparkSession, base_dir: str, raise_on_reject: bool
 
 
 def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per topic: delay between the producer's stamp and the broker time."""
+    """Per topic: delay between the producer's stamp and the broker time.
+
+    Stamps are ISO-8601 times with an offset; seconds are optional. Others are left out.
+    """
     decoded = decode_events(messages(spark, base_dir))
-    stamped = F.try_to_timestamp(F.col("ingested_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    has_offset = F.col("ingested_at").rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
+    stamped = F.when(has_offset, F.try_to_timestamp(F.col("ingested_at"), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX][XX][X]")))
     lag = (F.unix_micros("published_at") - F.unix_micros(stamped)) / F.lit(1e6)
     rows = decoded.select("topic", lag.alias("lag")).where(F.col("lag").isNotNull())
     return rows.groupBy("topic").agg(

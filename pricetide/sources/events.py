@@ -65,14 +65,17 @@ def with_payload_fields(messages: DataFrame) -> DataFrame:
     gives null. ``is_object`` is false for truncated or otherwise invalid
     JSON and for any JSON value that is not an object.
 
-    The payload is parsed once per message (``json_tuple``); the object check
-    parses again only when no field was found at all.
+    The payload is parsed once per message (``json_tuple``). The parser stops behind the
+    first object, so payloads with more than one closing brace are looked at again as a
+    whole, and the object check parses again if no field was found at all.
     """
     fields = messages.select("*", F.json_tuple("payload", *EVENT_FIELDS).alias(*EVENT_FIELDS))
     any_field = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
-    # The parser stops after the object, so text behind it has to be looked for.
-    ends = F.col("payload").rlike(r"\}\s*\z")
-    is_object = F.when(~ends, F.lit(False)).when(any_field, F.lit(True)).otherwise(F.json_object_keys("payload").isNotNull())
+    payload = F.col("payload")
+    # The only item of a list and the only value of an object: nothing can stand before or behind it.
+    alone = (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1) & F.json_object_keys(F.concat(F.lit('{"":'), payload, F.lit("}"))).isNotNull()
+    whole = payload.rlike(r"\A[^}]*+\}\s*+\z") | F.coalesce(alone, F.lit(False))
+    is_object = F.when(~whole, F.lit(False)).when(any_field, F.lit(True)).otherwise(F.json_object_keys("payload").isNotNull())
     return fields.select(*messages.columns, is_object.alias("is_object"), *EVENT_FIELDS)
 
 

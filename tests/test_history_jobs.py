@@ -8,7 +8,7 @@ import pytest
 from events_fixture import HISTORY_DDL, MESSAGE_DDL, event, message_rows
 from pricetide.operators.quality import ConstraintViolation, constraint_violations
 from pricetide.operators.validation import InvalidEventError
-from pricetide.plans import history_jobs, stream_jobs
+from pricetide.plans import history_jobs, refresh_jobs, stream_jobs
 
 STORED = (0, "bls", "LONG.GOODS", "invented_goods_index", "invented_goods", "us", dt.date(2024, 1, 1), 2024, 1, Decimal(90), "index", "monthly", "a" * 64, dt.datetime(2024, 2, 1))
 # A revision, a new month, a date that does not exist, and another new month.
@@ -60,3 +60,43 @@ def test_constraint_check_counts_each_broken_rule(spark):
     assert found == {"null_field": 1, "duplicate_record_hash": 1, "duplicate_ingest_seq": 1}
     with pytest.raises(ConstraintViolation):
         constraint_violations(table, strict=True)
+
+
+CATALOG = [("invented_goods", " Goods ", "invented_goods_index", "LONG.GOODS", None), ("empty", "Empty", "no_such_index", None, "WIDE.NONE")]
+
+
+@pytest.fixture
+def with_catalog(spark, folder):
+    spark.createDataFrame(CATALOG, "category string, label string, normalized_series string, bls_series_id string, imf_series_id string").write.parquet(f"{folder}/series_catalog.parquet")
+    return folder
+
+
+def test_reports_hold_the_latest_points_and_their_metrics(spark, with_catalog):
+    counts = refresh_jobs.analytics_report_export(spark, with_catalog, f"{with_catalog}/out").collect()
+    assert {tuple(r) for r in counts} == {("source_summary", 1), ("inflation_metrics", 3), ("top_12m_inflation_periods", 0)}
+
+    def report(name):
+        return [tuple(r) for r in spark.read.csv(f"{with_catalog}/out/reports/{name}", header=True).collect()]
+
+    assert report("source_summary") == [("invented_goods_index", "bls", "3", "100.0000", "120.0000", "107.0000")]
+    assert report("inflation_metrics") == [
+        ("2024-03-01", "invented_goods_index", "bls", "18.8119", None, "107.0000"),
+        ("2024-02-01", "invented_goods_index", "bls", "1.0000", None, "100.5000"),
+        ("2024-01-01", "invented_goods_index", "bls", None, None, "100.0000"),
+    ]
+
+
+def test_chart_data_carries_category_and_label(spark, with_catalog):
+    assert [tuple(r) for r in refresh_jobs.chart_datasets_export(spark, with_catalog).collect()] == [("invented_goods", " Goods ", "invented_goods_index", 3, 0, 0)]
+
+
+def test_incremental_refresh_equals_a_rebuild(spark, folder):
+    rebuilt = sorted(history_jobs.metrics_refresh(spark, folder).collect())
+    assert sorted(refresh_jobs.metrics_incremental_refresh(spark, folder).collect()) == rebuilt and len(rebuilt) == 3
+
+
+def test_publish_lag_reads_every_offset(spark, scratch):
+    # The broker's time is 12:00:05 and one second more for each message.
+    stamps = ["2024-02-15T12:00Z", "2024-02-15T14:00:00+0200", "2024-02-15T12:00:00.5+00", "2024-02-15T07:00:00-05:00", "2024-02-15T12:00:00", "soon"]
+    spark.createDataFrame(message_rows([event(ingested_at=s) for s in stamps]), MESSAGE_DDL).write.parquet(f"{scratch}/price_events.parquet")
+    assert [tuple(r) for r in history_jobs.publish_lag_stats(spark, scratch).collect()] == [("prices.raw.bls", 4, 5.0, 8.0, 6.375)]

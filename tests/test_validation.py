@@ -18,6 +18,12 @@ def test_first_broken_rule_wins(spark):
     cases = [
         ('{"source": "bls", "value": 1', "bad_json"),
         ("[1, 2]", "bad_json"),
+        (event() + event(), "bad_json"),
+        (event() + "}", "bad_json"),
+        (event() + "],[{}", "bad_json"),
+        (event() + ", " + event(), "bad_json"),
+        (f" {event(units='}{')}\n", None),
+        (event(note={"more": {}}), None),
         (event(region=None), "missing_field"),
         (event(units=DROP), "missing_field"),
         (event(source=" BLS "), "bad_source"),
