@@ -64,31 +64,33 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 4000, smoothing: flo
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the learned ones.
+    """``docs`` with ``lang_pred``, ``score``, its probability among the learned languages, and ``lang_known``.
 
     Texts that are null or hold no letter are ``und`` with score 0, as is every text if
-    no language was learned. Random letters and languages that were not learned are
-    ``und`` too, with the score of the likeliest learned language. Ties go to the first language in alphabetical order.
-    Columns of ``docs`` with one of the two names are replaced.
+    no language was learned; any other text gets the likeliest language, the first in
+    alphabetical order of equally likely ones. ``lang_known`` is false if that language
+    explains the text no better than evenly drawn letters would, as with gibberish and
+    languages that were not learned. Repeated rows are identified each, an empty table
+    gives no rows, and columns of ``docs`` with one of the three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema.fields if f.name.lower() not in ("lang_pred", "score")]
+    kept = [f for f in docs.schema.fields if f.name.lower() not in ("lang_pred", "score", "lang_known")]
     place = next(i for i, f in enumerate(kept) if f.name == text_column)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
             *columns, letters = batch.columns
-            best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
+            best, score, explained = np.full(len(batch), len(names) - 1), np.zeros(len(batch)), np.zeros(len(batch), bool)
             if len(names) > 1:
                 sums, totals = weighted_sums(batch.column(place), shared.value.log_probabilities, GRAM, letters_only)
                 likely = np.exp(sums - sums.max(axis=1, keepdims=True))
                 known = letters.to_numpy(zero_copy_only=False).astype(bool)
-                explained = sums.max(axis=1) >= -np.log(BUCKETS) * totals
-                best = np.where(known & explained, likely.argmax(axis=1), best)
+                explained = known & (sums.max(axis=1) >= -np.log(BUCKETS) * totals)
+                best = np.where(known, likely.argmax(axis=1), best)
                 score = np.where(known, likely.max(axis=1) / likely.sum(axis=1), 0.0)
-            yield pa.record_batch([*columns, pa.array(names[best], pa.string()), pa.array(score)], names=[*batch.schema.names[:-1], "lang_pred", "score"])
+            yield pa.record_batch([*columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(explained)], names=[*batch.schema.names[:-1], "lang_pred", "score", "lang_known"])
 
-    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("lang_known", T.BooleanType())])
     has_letter = F.coalesce(docs[text_column].rlike(r"\p{L}"), F.lit(False))
     return docs.select(*(docs[f.name] for f in kept), has_letter.alias("has letter")).mapInArrow(identify, schema)

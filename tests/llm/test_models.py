@@ -48,7 +48,7 @@ def test_quality_of_odd_rows(docs, odd_docs, spark):
 
 
 def test_language_of_held_out_documents(spark, docs, tables):
-    rows = jobs.document_language(spark, tables).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang_pred <> 'und'").collect()
+    rows = jobs.document_language(spark, tables).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL").collect()
     assert len(rows) > 200
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
@@ -59,9 +59,10 @@ def test_texts_in_no_learned_language(spark, docs):
     texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(80)) for _ in range(50)]
     texts += ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", "Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。"]
     model = language.fit_languages(docs)
-    assert {r.lang_pred for r in language.identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()} == {"und"}
+    found = language.identify_languages(spark.createDataFrame([(t,) for t in [*texts, "ok"]], "text string"), model).collect()
+    assert {r.lang_known for r in found[:-1]} == {False} and {r.lang_pred for r in found} <= set(model.languages)
     lettered = docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    assert language.identify_languages(lettered, model).where("lang_pred = 'und'").count() <= 0.002 * lettered.count()
+    assert language.identify_languages(lettered, model).where("NOT lang_known").count() <= 0.002 * lettered.count()
 
 
 def test_language_of_odd_rows(docs, odd_docs):
