@@ -26,7 +26,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents in no learned language, those without letters and those whose language is a toss-up."""
     model = language.fit_languages(docs)
-    return language.identify_languages(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return language.identify_languages(docs, model).where(F.col("lang_known") & (F.col("score") >= 0.5)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
