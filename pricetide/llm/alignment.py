@@ -28,7 +28,7 @@ from pricetide.llm.textarrays import segment_sums
 from pricetide.llm.token_counts import even_batches
 
 # Bytes of text that are aligned together, and the links of one group from which equal ids are merged first.
-BATCH_BYTES, LARGE_GROUP = 4 << 20, 1 << 16
+BATCH_BYTES, LARGE_GROUP = 3 << 19, 1 << 16
 # Bits of an id, and of a text's place in its batch, in the number that stands for a link.
 ID_BITS = 21
 
