@@ -81,9 +81,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
-    model = tokenizer_path(PIECE_BPE)
-    encoded = piece_transducer.encode_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
-    decoded = piece_transducer.decode_pieces(encoded, model)
+    decoded = piece_transducer.encode_and_decode(read_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_path(PIECE_BPE))
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

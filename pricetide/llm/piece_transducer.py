@@ -8,7 +8,7 @@ joined characters gives the same two back. Such a step costs 0 and any other one
 infinite, so in the tropical semiring the shortest path is that of the merges.
 
 Each new word of a batch is composed with the transducer by itself, since no piece crosses
-the end of a word; paths of short words are remembered for later batches.
+the end of a word; paths are remembered for later batches up to a bound.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from pyspark.sql import types as T
 from pricetide.llm.encoders import read_vocabulary
 from pricetide.llm.token_counts import even_batches
 
-# Steps between pieces and words of at most so many characters that are remembered, and bytes of text whose words are composed together.
-REMEMBERED_STEPS = 1_000_000
-REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 32
-BATCH_BYTES = 12 << 20
+# Steps between pieces, and characters of words, that are remembered; bytes of text whose words are composed together.
+REMEMBERED_STEPS, REMEMBERED_CHARS = 1_000_000, 2_000_000
+BATCH_BYTES = 4 << 20
 
 
 def _word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
@@ -71,6 +70,7 @@ class PieceTransducer:
         self.longest = {text[:2]: len(text) for text in sorted(self.arcs, key=len)}
         self.steps: dict[int, bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_chars = 0
         values = {i: b"" for i, p in enumerate(spec.pieces) if p.type == kinds.CONTROL} | {i: " ⁇ ".encode() for i, p in enumerate(spec.pieces) if p.type == kinds.UNKNOWN} | {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.values = pa.array([values.get(i, t.encode()) for i, t in enumerate(texts)], pa.large_binary())
 
@@ -133,15 +133,16 @@ class PieceTransducer:
             paths[word] = tuple(path)
         return paths
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+    def encode(self, texts: pa.Array | list[str | None]) -> pa.ListArray:
         """The ids of each text; null and empty texts have none."""
+        texts = texts.to_pylist() if isinstance(texts, pa.Array) else texts
         split = [self.words.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
-        paths = self.compose(set().union(*split).difference(self.known))
-        # Frequent words come early, so what is remembered first stays.
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known |= {word: path for word, path in paths.items() if len(word) <= REMEMBERED_CHARS}
-        paths = self.known | paths
-        ids = [np.fromiter(chain.from_iterable(map(paths.__getitem__, words)), np.int32) for words in split]
+        if self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = self.compose(set().union(*split).difference(self.known))
+        self.known.update(new)
+        self.known_chars += sum(map(len, new))
+        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
@@ -169,17 +170,25 @@ def _compiled(model: bytes) -> PieceTransducer:
     return _COMPILED[key]
 
 
-def _mapped(frame: DataFrame, column: str, into: str, kind: T.DataType, work) -> DataFrame:
-    kept = [f for f in frame.schema.fields if f.name.lower() != into.lower()]
+def _mapped(frame: DataFrame, column: str, model_file: str, **into: tuple[str, T.DataType]) -> DataFrame:
+    """``frame`` with new columns, each made by a method of the transducer from ``column`` or the new column before it."""
+    model, names = read_vocabulary(model_file)[1], {n.lower() for n in into}
+    kept = [f for f in frame.schema.fields if f.name.lower() not in names]
     place = next(i for i, f in enumerate(kept) if f.name == column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             named = pa.record_batch(whole.columns, names=[str(i) for i in range(whole.num_columns)])
             for batch in even_batches(iter([named]), str(place), BATCH_BYTES):
-                yield pa.record_batch([*batch.columns, work(batch.column(place))], names=[*whole.schema.names, into])
+                made = [batch.column(place)]
+                for method, _ in into.values():
+                    made.append(getattr(_compiled(model), method)(made[-1]))
+                yield pa.record_batch([*batch.columns, *made[1:]], names=[*whole.schema.names, *into])
 
-    return frame.select(*(frame[f.name] for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(into, kind)]))
+    return frame.select(*(frame[f.name] for f in kept)).mapInArrow(run, T.StructType([*kept, *(T.StructField(n, kind) for n, (_, kind) in into.items())]))
+
+
+IDS = T.ArrayType(T.IntegerType())
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", into: str = "ids") -> DataFrame:
@@ -187,11 +196,17 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", i
 
     Null and empty texts get an empty list. A column of the name ``into`` is replaced.
     """
-    model = read_vocabulary(model_file)[1]
-    return _mapped(docs, text_column, into, T.ArrayType(T.IntegerType()), lambda column: _compiled(model).encode(column.to_pylist()))
+    return _mapped(docs, text_column, model_file, **{into: ("encode", IDS)})
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the text of each list of piece ids; a null list gives null."""
-    model = read_vocabulary(model_file)[1]
-    return _mapped(encoded, ids_column, into, T.StringType(), lambda column: _compiled(model).decode(column))
+    return _mapped(encoded, ids_column, model_file, **{into: ("decode", T.StringType())})
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and the text ``decoded`` from them, in one pass; as :func:`encode_pieces` and :func:`decode_pieces`.
+
+    Repeated rows are encoded each; an empty table gives no rows.
+    """
+    return _mapped(docs, text_column, model_file, ids=("encode", IDS), decoded=("decode", T.StringType()))

@@ -45,6 +45,15 @@ def test_other_vocabularies_count_too(odd_docs):
     assert found == {i: len(pieces.encode(t)) for i, t in texts_of(odd_docs)}
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t "])
+def test_two_million_blanks_in_a_row(spark, exact, space):
+    text = f"a{space * (2_000_000 // len(space))}b"
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    want = len(exact.encode(text, add_special_tokens=False).ids)
+    assert token_counts.count_tokens(frame, BPE).first().n_tokens == want
+    assert packing.pack(frame, BPE, with_ids=False).first().doc_tokens == want + 1
+
+
 def test_long_texts_split_where_tokens_do():
     encode = encoders.encoder(encoders.read_vocabulary(BPE))
     text = "one  two\n\n three\t four5 six.  " * 50
@@ -78,13 +87,21 @@ def test_packing_nothing(docs):
 @pytest.mark.parametrize("which", ["docs", "odd_docs"])
 def test_transducer_gives_the_ids_of_the_library(request, which):
     frame = request.getfixturevalue(which)
-    encoded = piece_transducer.encode_pieces(frame, MODEL)
-    rows = piece_transducer.decode_pieces(encoded, MODEL).collect()
+    rows = piece_transducer.encode_and_decode(frame, MODEL).collect()
+    assert piece_transducer.decode_pieces(piece_transducer.encode_pieces(frame, MODEL), MODEL).collect() == rows
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     assert [r.ids for r in rows] == pieces.encode([r.text or "" for r in rows])
     assert [r.decoded for r in rows] == pieces.decode([r.ids for r in rows])
 
 
+def test_words_are_forgotten_beyond_the_bound(monkeypatch, docs):
+    monkeypatch.setattr(piece_transducer, "REMEMBERED_CHARS", 1000)
+    made = piece_transducer.PieceTransducer(encoders.read_vocabulary(MODEL)[1])
+    pieces, texts = sentencepiece.SentencePieceProcessor(model_file=MODEL), [t for _, t in texts_of(docs.limit(60))]
+    assert [made.encode([t]).to_pylist()[0] for t in texts] == pieces.encode(texts)
+    assert made.known_chars < max(len(t) for t in texts) + 1000
+
+
 def test_transducer_on_repetitive_and_mixed_words():
     made = piece_transducer.PieceTransducer(encoders.read_vocabulary(MODEL)[1])
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
