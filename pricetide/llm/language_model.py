@@ -31,9 +31,11 @@ ORDER = 2
 DISCOUNT, SHORTER_WEIGHT = 0.75, 200.0
 # The token before and behind each text.
 END = np.uint64(0x2545F4914F6CDD1D)
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
+# Bytes of text whose words are hashed at once.
+BATCH_BYTES = 1 << 20
 # N-grams whose counts one task sums up at once; the bytes of a hash that are sent. The others choose the task.
-RANGE_GRAMS, SENT_BYTES = 3_000_000, 6
+RANGE_GRAMS, SENT_BYTES = 1_000_000, 6
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -69,7 +71,7 @@ def _blocks(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
             columns = [[h[k] for h in held] for k in range(4)] + [[len(h[-1]) for h in held]]
             return pa.record_batch([[block], *([c] for c in columns), [words.tobytes()], [_planes(tokens)]], schema=layout)
 
-        for batch in even_batches(batches, "text"):
+        for batch in even_batches(batches, "text", BATCH_BYTES):
             ids, learned = batch["id"].to_pylist(), batch["learned"].to_pylist()
             for row, words in word_lists(batch["text"]):
                 tokens, at = np.concatenate([[END], words, [END]]), 1
@@ -191,20 +193,21 @@ class BackoffAutomaton:
                 back.append(np.log10(shorter_weight / (count + shorter_weight)))
                 fail.append(states[k - 1][shorter] if k else np.zeros(len(count), np.int64))
         self.back, self.fail = np.concatenate(back).tolist(), np.concatenate(fail).tolist()
-        self.arcs = dict(zip(np.concatenate(keys).tolist(), zip(np.concatenate(cost).tolist(), np.concatenate(after).tolist(), strict=True), strict=True))
+        self.arcs = {key: place for place, key in enumerate(np.concatenate(keys).tolist())}
+        self.cost, self.next = np.concatenate(cost), np.concatenate(after)
 
     def score(self, words: list[int], skipped: int) -> float:
         """The log10 probability of ``words`` after the ``skipped`` first ones, which are history."""
-        arcs, back, fail, width, start_cost, start_next = self.arcs, self.back, self.fail, self.width, self.start_cost, self.start_next
+        arcs, cost, after, back, fail, width, start_cost, start_next = self.arcs, self.cost, self.next, self.back, self.fail, self.width, self.start_cost, self.start_next
         state, total, history = 0, 0.0, 0.0
         for at, word in enumerate(words):
             if at == skipped:
                 history = total
             while state:
                 arc = arcs.get(state * width + word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
+                if arc is not None:
+                    total += cost.item(arc)
+                    state = after.item(arc)
                     break
                 total += back[state]
                 state = fail[state]
