@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.membership import only_in, with_possible
-from pricetide.llm.near_sets import similar_groups
+from pricetide.llm.near_sets import sketch, sketched_groups
 from pricetide.llm.storage import stored
 
-BANDS, BAND_ROWS = 6, 3
+BANDS, BAND_ROWS = 8, 4
+SKETCH_WORDS = 4
 SIMILAR_PERCENT = 80
 # Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 16
@@ -33,6 +34,13 @@ def _shingles(line: Column) -> Column:
     return F.transform(F.array(F.encode(line, "UTF-32")), runs)[0]
 
 
+def _similar(line: Column, other: Column) -> Column:
+    """Whether two lines have SIMILAR_PERCENT of all their distinct shingles in common."""
+    # Lines travel as text, an eighth of their hashes; the array holds the two sets while they are compared.
+    sets = F.array(F.struct(F.array_distinct(_shingles(line)).alias("x"), F.array_distinct(_shingles(other)).alias("y")))
+    return F.exists(sets, lambda s: (100 + SIMILAR_PERCENT) * F.size(F.array_intersect(s["x"], s["y"])).cast("long") >= SIMILAR_PERCENT * (F.size(s["x"]) + F.size(s["y"])))
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``place``, ``line`` and its hash ``key`` for each line that is long enough."""
     lines = docs.select(docs[id_column].alias("id"), F.posexplode(F.split(docs[text_column], "\n", -1)).alias("place", "line"))
@@ -40,12 +48,21 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``key`` and its bands for each distinct line."""
-    grams = lines.select("key", F.explode(_shingles(F.col("line"))).alias("gram"))
-    # Each permutation flips other bits and hashes anew; flipped bits alone would leave the minima dependent on each other.
-    low = [F.min(F.xxhash64(F.col("gram").bitwiseXOR(F.xxhash64(F.lit("permutation"), F.lit(k))))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
-    bands = (F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS))
-    return grams.groupBy("key").agg(*low).select("key", *bands)
+    """``key``, its bands and ``about`` (bounds of its number of shingles, and a sketch of them) for each distinct line."""
+    width = 4 * SHINGLE_CHARS
+    # Exploding the encoded line by itself keeps it from being encoded again for every run.
+    codes = lines.select("key", F.explode(F.array(F.encode("line", "UTF-32"))).alias("codes"))
+    places = codes.select("key", "codes", F.explode(F.sequence(F.lit(1), F.octet_length("codes") - (width - 1), F.lit(4))).alias("i"))
+    grams = places.select("key", "i", F.xxhash64(F.substring("codes", F.col("i"), F.lit(width))).alias("gram"))
+    # The least and the greatest value under a permutation are two signature rows for one hash.
+    orders = [F.hash(F.lit(k), "gram") for k in range(-(-BANDS * BAND_ROWS // 2))]
+    ends = [end(order).alias(f"m{2 * k + e}") for k, order in enumerate(orders) for e, end in enumerate((F.min, F.max))]
+    found = grams.groupBy("key").agg(*ends, F.max("i").alias("last"), *sketch("gram", SKETCH_WORDS, F.bit_or))
+    # A band takes values of different permutations.
+    bands = (F.xxhash64(F.lit(b), *(f"m{b + r * BANDS}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS))
+    words = [F.col(f"s{k}") for k in range(SKETCH_WORDS)]
+    least = sum((F.bit_count(word) for word in words), F.lit(0))
+    return found.select("key", *bands, F.struct(least.alias("least"), F.expr("(last + 3) div 4").cast("int").alias("most"), *words).alias("about"))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -56,11 +73,14 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signatures = stored(_signatures(lines), "lines")
     bands = signatures.select(F.col("key").alias("id"), F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket"))
 
-    def sets_of(keys: DataFrame) -> DataFrame:
-        wanted = only_in(lines.select("key", "line"), "key", keys)
-        return wanted.groupBy("key").agg(F.min("line").alias("line")).select(F.col("key").alias("id"), F.array_distinct(_shingles(F.col("line"))).alias("items"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        close = stored(pairs, "pairs")
+        wanted = only_in(lines.select("key", "line"), "key", close.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        texts = wanted.groupBy("key").agg(F.min("line").alias("line"))
+        both = close.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+        return both.where(_similar(F.col("left"), F.col("right"))).select("a", "b")
 
-    groups = similar_groups(bands, sets_of, SIMILAR_PERCENT).withColumnRenamed("id", "key")
+    groups = sketched_groups(bands, signatures.select(F.col("key").alias("id"), "about"), confirmed, SIMILAR_PERCENT).withColumnRenamed("id", "key")
     near = firsts.join(groups, "key")
     near = near.join(near.groupBy("component").agg(F.min("first").alias("keeper")), "component").select("key", "keeper")
     exact = firsts.where("n > 1").join(groups, "key", "left_anti").select("key", F.col("first").alias("keeper"))

@@ -16,7 +16,7 @@ SKETCH_WORDS = 8
 LEADER_ROUNDS = 2
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` of their union in common."""
     left, right = sets.select(F.col("id").alias("a"), F.col("items").alias("left")), sets.select(F.col("id").alias("b"), F.col("items").alias("right"))
     common = F.size(F.array_intersect("left", "right")).cast("long")
@@ -24,24 +24,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def sketch(item: str, words: int, merge: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates ``s0``, ``s1`` ...: 64 * ``words`` bits of which each ``item`` sets or flips one, as ``merge`` says."""
+    word = F.pmod(F.shiftright(item, 6), F.lit(words))
+    bit = F.expr(f"shiftleft(1L, cast({item} & 63 as int))")
+    return [merge(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{k}") for k in range(words)]
+
+
 def _sketches(sets: DataFrame) -> DataFrame:
-    """``id`` and ``about``: the size of its set, and 64 * SKETCH_WORDS bits of which each item flips one."""
+    """``id`` and ``about``: the least and greatest size its set can have (here both are its size), and a sketch of it."""
     items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    word = F.pmod(F.shiftright("item", 6), F.lit(SKETCH_WORDS))
-    bit = F.expr("shiftleft(1L, cast(item & 63 as int))")
-    flipped = [F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{k}") for k in range(SKETCH_WORDS)]
-    return items.groupBy("id").agg(F.max("size").alias("size"), *flipped).select("id", F.struct("size", *(f"s{k}" for k in range(SKETCH_WORDS))).alias("about"))
+    found = items.groupBy("id").agg(F.max("size").alias("most"), *sketch("item", SKETCH_WORDS, F.bit_xor))
+    return found.select("id", F.struct(F.col("most").alias("least"), "most", *(f"s{k}" for k in range(SKETCH_WORDS))).alias("about"))
 
 
-def _can_be_alike(mine: str, other: str, percent: int) -> Column:
+def _can_be_alike(mine: str, other: str, words: int, percent: int) -> Column:
     """False only for pairs that surely fall short, by their sizes or by their sketches.
 
     Items that only one of two sets has number at least as many as the bits in which the
     sketches differ, and in similar sets they are few.
     """
-    differing = sum((F.bit_count(F.col(f"{mine}.s{k}").bitwiseXOR(F.col(f"{other}.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
-    sizes = F.col(f"{mine}.size"), F.col(f"{other}.size")
-    return ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1])) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    differing = sum((F.bit_count(F.col(f"{mine}.s{k}").bitwiseXOR(F.col(f"{other}.s{k}"))) for k in range(words)), F.lit(0))
+    few = (100 + percent) * differing <= (100 - percent) * (F.col(f"{mine}.most") + F.col(f"{other}.most"))
+    return few & (100 * F.col(f"{mine}.most") >= percent * F.col(f"{other}.least")) & (100 * F.col(f"{other}.most") >= percent * F.col(f"{mine}.least"))
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that more than one id is in, with ``met``, the number of ids there."""
+    full = stored(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1"), "buckets")
+    # Most buckets hold one id; their rows stop here, before the join's shuffle.
+    return stored(with_possible(buckets, "bucket", full.select("bucket"), "often").where("often").drop("often").join(full, "bucket"), "buckets")
 
 
 def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -50,6 +62,24 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     ``buckets`` has ``bucket`` and ``id``; ids that share a bucket are candidates.
     ``sets_of`` gets a frame of ids and returns ``id`` and ``items``, the distinct hashes
     of the items of each set.
+    """
+    shared = _shared(buckets)
+    sets = stored(sets_of(shared.select("id").distinct()), "sets")
+    return _grouped(shared, _sketches(sets), lambda pairs: _alike(pairs, sets, percent), percent)
+
+
+def sketched_groups(buckets: DataFrame, about: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Like :func:`similar_groups`, for sets that are built only for pairs whose sketches are close.
+
+    ``about`` has ``id`` and ``about``, a struct of ``least`` and ``most``, bounds of the
+    set's size, and the words of its :func:`sketch`. ``confirmed`` gets pairs (a, b) and
+    returns those that are similar.
+    """
+    return _grouped(_shared(buckets), about, confirmed, percent)
+
+
+def _grouped(shared: DataFrame, about: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Components of the similar pairs among ids that share a bucket.
 
     Copies of one text tend to be closest to the original, which shares more buckets with
     them than they do with each other. So each bucket first compares its members with the
@@ -57,12 +87,9 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     What this ties together needs no more comparing. Only members that are still in
     different components are compared with each other, by their sketches first.
     """
-    full = stored(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1"), "buckets")
-    # Most buckets hold one id; their rows stop here, before the join's shuffle.
-    shared = stored(with_possible(buckets, "bucket", full.select("bucket"), "often").where("often").drop("often").join(full, "bucket"), "buckets")
+    words = len(about.schema["about"].dataType) - 2
     meets = shared.groupBy("id").agg(F.sum("met").alias("meets"))
-    sets = stored(sets_of(meets.select("id")), "sets")
-    members = stored(shared.join(meets.join(_sketches(sets), "id"), "id").select("bucket", "id", "meets", "about"), "members")
+    members = stored(shared.join(meets.join(about, "id"), "id").select("bucket", "id", "meets", "about"), "members")
     known, links = members.withColumn("component", F.col("id")), None
     for step in range(LEADER_ROUNDS):
         rest = known
@@ -71,14 +98,14 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
             rest = known.join(first, "bucket").where("component <> tied")
         leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "about", "component"), F.struct("meets", "id")).alias("leader"))
         met = known.join(leaders, "bucket").select("id", "about", "component", F.col("leader.id").alias("with"), F.col("leader.about").alias("beside"), F.col("leader.component").alias("apart"))
-        near = stored(_confirmed(_pairs(met.where("component <> apart").where(_can_be_alike("about", "beside", percent))), sets, percent), "links")
+        near = stored(confirmed(_pairs(met.where("component <> apart").where(_can_be_alike("about", "beside", words, percent)))), "links")
         links = links.union(near) if links else near
         known = stored(members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
     mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     left = known.join(mixed, "bucket")
     right = left.select("bucket", F.col("id").alias("with"), F.col("about").alias("beside"), F.col("component").alias("apart"))
-    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("apart")) & _can_be_alike("about", "beside", percent))
-    return components(links.union(stored(_confirmed(_pairs(rest), sets, percent), "links")))
+    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("apart")) & _can_be_alike("about", "beside", words, percent))
+    return components(links.union(stored(confirmed(_pairs(rest)), "links")))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def test_bands_miss_few_similar_lines(spark):
     bands = line_dedup._signatures(spark.createDataFrame(rows, "key long, line string"))
     names = [f"b{k}" for k in range(line_dedup.BANDS)]
     met = bands.groupBy(F.expr("key div 2")).agg(*(F.countDistinct(n).alias(n) for n in names)).where(" OR ".join(f"{n} = 1" for n in names)).count()
-    # Independent minima miss (1 - 0.8 ** 3) ** 6 of the pairs, 1 in 74.
+    # Independent values miss (1 - 0.8 ** 4) ** 8 of the pairs, 1 in 68.
     assert 0.010 < 1 - met / 20_000 < 0.017
 
 
