@@ -1,8 +1,8 @@
 """Removing lines that repeat, word for word or nearly, anywhere in a corpus.
 
 A line's shingles are all its runs of five characters, so scripts without spaces count like
-others. Minima of their hashes under many permutations form bands; lines that share a band
-are compared on their full shingle sets, similar ones are joined to components over any
+others. The least and greatest of their hashes under many permutations form bands; lines that
+share a band and have close sketches are compared on their full shingle sets, similar ones are joined to components over any
 number of steps, and of each component only the first line stays.
 """
 
@@ -16,7 +16,7 @@ from pricetide.llm.near_sets import sketch, sketched_groups
 from pricetide.llm.storage import stored
 
 BANDS, BAND_ROWS = 8, 4
-SKETCH_WORDS = 4
+SKETCH_WORDS = 8
 SIMILAR_PERCENT = 80
 # Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 16
@@ -37,8 +37,8 @@ def _shingles(line: Column) -> Column:
 def _similar(line: Column, other: Column) -> Column:
     """Whether two lines have SIMILAR_PERCENT of all their distinct shingles in common."""
     # Lines travel as text, an eighth of their hashes; the array holds the two sets while they are compared.
-    sets = F.array(F.struct(F.array_distinct(_shingles(line)).alias("x"), F.array_distinct(_shingles(other)).alias("y")))
-    return F.exists(sets, lambda s: (100 + SIMILAR_PERCENT) * F.size(F.array_intersect(s["x"], s["y"])).cast("long") >= SIMILAR_PERCENT * (F.size(s["x"]) + F.size(s["y"])))
+    sets = F.array(F.struct(_shingles(line).alias("x"), _shingles(other).alias("y")))
+    return F.exists(sets, lambda s: 100 * F.size(F.array_intersect(s["x"], s["y"])).cast("long") >= SIMILAR_PERCENT * F.size(F.array_union(s["x"], s["y"])))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
