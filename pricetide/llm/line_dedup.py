@@ -2,18 +2,25 @@
 
 A line's shingles are all its runs of five characters, so scripts without spaces count like
 others. The least and greatest of their hashes under many permutations form bands; lines that
-share a band and have close sketches are compared on their full shingle sets, similar ones are joined to components over any
-number of steps, and of each component only the first line stays.
+share a band and have close sketches are compared on their full shingle sets, similar ones are
+joined to components over any number of steps, and of each component only the first line stays.
+
+Shingles are cut and hashed in numpy, whole batches of lines at once. Spark does the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.membership import only_in, with_possible
-from pricetide.llm.near_sets import sketch, sketched_groups
+from pricetide.llm.near_sets import sketched_groups
 from pricetide.llm.storage import stored
+from pricetide.llm.textarrays import CHUNK_BYTES, mixed, row_groups, utf8_arrays
 
 BANDS, BAND_ROWS = 8, 4
 SKETCH_WORDS = 8
@@ -21,24 +28,64 @@ SIMILAR_PERCENT = 80
 # Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 16
 SHINGLE_CHARS = 5
-
-
-def _shingles(line: Column) -> Column:
-    """Hashes of all runs of SHINGLE_CHARS characters; ``line`` must have at least one."""
-    width = 4 * SHINGLE_CHARS
-
-    def runs(codes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.octet_length(codes) - (width - 1), F.lit(4)), lambda i: F.xxhash64(F.substring(codes, i, F.lit(width))))
-
-    # Four bytes for each character: a run is found without counting from the line's start.
-    return F.transform(F.array(F.encode(line, "UTF-32")), runs)[0]
-
-
-def _similar(line: Column, other: Column) -> Column:
-    """Whether two lines have SIMILAR_PERCENT of all their distinct shingles in common."""
-    # Lines travel as text, an eighth of their hashes; the array holds the two sets while they are compared.
-    sets = F.array(F.struct(_shingles(line).alias("x"), _shingles(other).alias("y")))
-    return F.exists(sets, lambda s: 100 * F.size(F.array_intersect(s["x"], s["y"])).cast("long") >= SIMILAR_PERCENT * F.size(F.array_union(s["x"], s["y"])))
+# Bytes of lines that are hashed at once, few enough to stay in a core's cache.
+_PART_BYTES = 1 << 17
+# A shingle's hash has this many bits; those above hold the number of its line.
+_HASH_BITS = 44
+_ODD = np.random.default_rng(SHINGLE_CHARS).integers(1 << 63, size=SHINGLE_CHARS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _characters(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 bytes, and where the texts that begin at ``starts`` begin among them."""
+    if not len(data) or data.max() < 128:
+        return data.astype(np.uint64), starts
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    codes, length = data[first].astype(np.uint64), np.diff(np.append(first, len(data)))
+    for k in range(1, 4):
+        longer = np.flatnonzero(length > k)
+        codes[longer] = (codes[longer] << np.uint64(8)) | data[first[longer] + k]
+    return codes, np.searchsorted(first, starts)
+
+
+def _hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of _HASH_BITS bits for every run of SHINGLE_CHARS characters."""
+    runs = max(0, len(codes) - SHINGLE_CHARS + 1)
+    out = codes[:runs] * _ODD[0]
+    for k in range(1, SHINGLE_CHARS):
+        out += codes[k : k + runs] * _ODD[k]
+    out ^= out >> np.uint64(32)
+    return (out * _ODD[-1]) >> np.uint64(64 - _HASH_BITS)
+
+
+def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+    """One very long line in pieces that share so many characters that every run lies whole in one of them."""
+    start = 0
+    while start < len(data):
+        ahead = data[start + CHUNK_BYTES : start + CHUNK_BYTES + 8 * SHINGLE_CHARS]
+        leads = np.flatnonzero((ahead & 0xC0) != 0x80)
+        if len(leads) < SHINGLE_CHARS:
+            yield data[start:]
+            return
+        yield data[start : start + CHUNK_BYTES + leads[SHINGLE_CHARS - 1]]
+        start += CHUNK_BYTES + leads[0]
+
+
+def _shingles(lines: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Ranges of rows with their distinct shingles in order: the row (from the range's start) above _HASH_BITS, the hash below."""
+    data, offsets = utf8_arrays(lines)
+    for first, last in row_groups(offsets, _PART_BYTES):
+        part = data[offsets[first] : offsets[last]]
+        if len(part) > CHUNK_BYTES:
+            yield first, last, np.unique(np.concatenate([np.unique(_hashes(_characters(piece, np.zeros(1, np.int64))[0])) for piece in _pieces(part)]))
+            continue
+        codes, starts = _characters(part, offsets[first : last + 1] - offsets[first])
+        row = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(starts))[: max(0, len(codes) - SHINGLE_CHARS + 1)]
+        whole = np.ones(len(row) + SHINGLE_CHARS, bool)
+        for k in range(1, SHINGLE_CHARS):  # runs that would go on into the next line
+            whole[np.maximum(starts[1:] - k, 0)] = False
+        found = ((row << np.uint64(_HASH_BITS)) | _hashes(codes))[whole[: len(row)]]
+        found.sort()
+        yield first, last, found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -47,22 +94,69 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.where(F.col("id").isNotNull() & (F.char_length(F.trim("line")) >= LEAST_CHARS)).withColumn("key", F.xxhash64("line"))
 
 
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key``, bands, number of distinct shingles and sketch of each distinct line of a batch."""
+    draw = np.random.default_rng(BANDS)
+    odd = draw.integers(1 << 31, size=(BANDS * BAND_ROWS // 2, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    for batch in batches:
+        batch = batch.take(pa.array(np.unique(batch["key"].to_numpy(), return_index=True)[1]))
+        size, bands = np.zeros(len(batch), np.int32), np.zeros((BANDS, len(batch)), np.uint64)
+        sketches = np.zeros((len(batch), SKETCH_WORDS), np.int64)
+        for first, last, found in _shingles(batch["line"]):
+            row = (found >> np.uint64(_HASH_BITS)).astype(np.int64)
+            starts = np.searchsorted(row, np.arange(last - first))
+            size[first:last] = np.diff(np.append(starts, len(found)))
+            # The least and the greatest value under a permutation are two signature rows for one hash.
+            ends, low = [], found.astype(np.uint32)
+            for one, two in odd:
+                order = low * one
+                order ^= order >> np.uint32(15)
+                order *= two
+                ends += [np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)]
+            for band in range(BANDS):  # takes values of different permutations
+                key = np.full(last - first, np.uint64(band + 1))
+                for value in ends[band::BANDS]:
+                    key = mixed(key ^ value)
+                bands[band, first:last] = key
+            bits = 64 * SKETCH_WORDS
+            place = row * bits + ((found >> np.uint64(_HASH_BITS - 20)).astype(np.int64) & (bits - 1))
+            odd_ones = (np.bincount(place, minlength=(last - first) * bits) & 1).astype(np.uint8)
+            sketches[first:last] = np.packbits(odd_ones).view(np.int64).reshape(last - first, SKETCH_WORDS)
+        columns = [*bands.view(np.int64), size, *np.ascontiguousarray(sketches.T)]
+        yield pa.record_batch([batch["key"], *map(pa.array, columns)], names=["key", *(f"b{b}" for b in range(BANDS)), "size", *(f"s{k}" for k in range(SKETCH_WORDS))])
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``key``, its bands and ``about`` (bounds of its number of shingles, and a sketch of them) for each distinct line."""
-    width = 4 * SHINGLE_CHARS
-    # Exploding the encoded line by itself keeps it from being encoded again for every run.
-    codes = lines.select("key", F.explode(F.array(F.encode("line", "UTF-32"))).alias("codes"))
-    places = codes.select("key", "codes", F.explode(F.sequence(F.lit(1), F.octet_length("codes") - (width - 1), F.lit(4))).alias("i"))
-    grams = places.select("key", "i", F.xxhash64(F.substring("codes", F.col("i"), F.lit(width))).alias("gram"))
-    # The least and the greatest value under a permutation are two signature rows for one hash.
-    orders = [F.hash(F.lit(k), "gram") for k in range(-(-BANDS * BAND_ROWS // 2))]
-    ends = [end(order).alias(f"m{2 * k + e}") for k, order in enumerate(orders) for e, end in enumerate((F.min, F.max))]
-    found = grams.groupBy("key").agg(*ends, F.max("i").alias("last"), *sketch("gram", SKETCH_WORDS, F.bit_or))
-    # A band takes values of different permutations.
-    bands = (F.xxhash64(F.lit(b), *(f"m{b + r * BANDS}" for r in range(BAND_ROWS))).alias(f"b{b}") for b in range(BANDS))
-    words = [F.col(f"s{k}") for k in range(SKETCH_WORDS)]
-    least = sum((F.bit_count(word) for word in words), F.lit(0))
-    return found.select("key", *bands, F.struct(least.alias("least"), F.expr("(last + 3) div 4").cast("int").alias("most"), *words).alias("about"))
+    """``key``, its bands and ``about`` (its number of shingles twice, and a sketch of them) for each distinct line.
+
+    ``lines`` has ``key`` and ``line``, of SHINGLE_CHARS characters at least.
+    """
+    bands, words = [f"b{b}" for b in range(BANDS)], [f"s{k}" for k in range(SKETCH_WORDS)]
+    schema = ", ".join(["key long", *(f"{b} long" for b in bands), "size int", *(f"{s} long" for s in words)])
+    signed = lines.select("key", "line").mapInArrow(_signed, schema).dropDuplicates(["key"])
+    return signed.select("key", *bands, F.struct(F.col("size").alias("least"), F.col("size").alias("most"), *words).alias("about"))
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose lines ``left`` and ``right`` have SIMILAR_PERCENT of all their distinct shingles in common."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):  # few sets are held at once
+            some = batch.slice(start, 256)
+            common, sizes = np.zeros(len(some), np.int64), np.zeros(len(some), np.int64)
+            sets = [_by_row(some[side]) for side in ("left", "right")]
+            for row, (mine, other) in enumerate(zip(*sets, strict=True)):
+                common[row] = len(np.intersect1d(mine, other, assume_unique=True))
+                sizes[row] = len(mine) + len(other)
+            yield some.select(["a", "b"]).filter(pa.array(100 * common >= SIMILAR_PERCENT * (sizes - common)))
+
+
+def _by_row(lines: pa.Array) -> list[np.ndarray]:
+    """The distinct shingle hashes of each line."""
+    out, mask = [], np.uint64((1 << _HASH_BITS) - 1)
+    for first, last, found in _shingles(lines):
+        edges = np.searchsorted(found >> np.uint64(_HASH_BITS), np.arange(last - first + 1, dtype=np.uint64))
+        out += [found[edges[i] : edges[i + 1]] & mask for i in range(last - first)]
+    return out
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -78,7 +172,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         wanted = only_in(lines.select("key", "line"), "key", close.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         texts = wanted.groupBy("key").agg(F.min("line").alias("line"))
         both = close.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-        return both.where(_similar(F.col("left"), F.col("right"))).select("a", "b")
+        return both.select("a", "b", "left", "right").mapInArrow(_similar, "a long, b long")
 
     groups = sketched_groups(bands, signatures.select(F.col("key").alias("id"), "about"), confirmed, SIMILAR_PERCENT).withColumnRenamed("id", "key")
     near = firsts.join(groups, "key")
