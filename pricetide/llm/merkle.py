@@ -2,8 +2,8 @@
 
 A section ends at a blank line, a paragraph at a line's end. Each branch's digest is the
 hash of those below it, so equal roots mean equal texts, and where two roots differ the
-differing branches lead to the edited paragraphs. The spans at the bottom show how much
-two texts have in common.
+differing branches lead to the edited paragraphs. The leaves are spans that end with a word,
+so those behind an edit are soon the same again; they show how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.sweep import carry_forward
 
-SPAN_CHARS = 16
+# At least 24 characters and on to the end of the word; 64 where no word ends, and what is left.
+SPAN = r"[^\n]{24,64}?(?=\s|$)|[^\n]{1,64}"
+
+
+def _joined(digests: Column) -> Column:
+    return F.sha2(F.concat_ws("", digests), 256)
+
+
+def leaves(text: Column) -> Column:
+    """The digests of a text's spans, by section and paragraph; null is empty."""
+    sections = F.split(F.coalesce(text, F.lit("")), r"\n(?=[ \t\r]*\n)", -1)
+    return F.transform(sections, lambda s: F.transform(F.split(s, "\n", -1), lambda p: F.transform(F.regexp_extract_all(p, F.lit(SPAN), F.lit(0)), lambda span: F.sha2(span, 256))))
 
 
 def hash_tree(text: Column) -> Column:
     """A struct of ``root`` (hex) and ``sections``, each with its ``digest`` and its ``paragraphs``' digests; null is empty."""
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n(?=[ \t\r]*\n)", -1), lambda s: F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256)))
-    branches = F.transform(sections, lambda p: F.struct(F.sha2(F.concat_ws("", p), 256).alias("digest"), p.alias("paragraphs")))
-    return F.struct(F.sha2(F.concat_ws("", F.transform(branches, lambda b: b["digest"])), 256).alias("root"), branches.alias("sections"))
+    sections = F.transform(leaves(text), lambda s: F.transform(s, _joined))
+    branches = F.transform(sections, lambda p: F.struct(_joined(p).alias("digest"), p.alias("paragraphs")))
+    return F.struct(_joined(F.transform(branches, lambda b: b["digest"])).alias("root"), branches.alias("sections"))
 
 
-def root(text: Column) -> Column:
-    """The root alone of :func:`hash_tree`."""
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n(?=[ \t\r]*\n)", -1), lambda s: F.sha2(F.concat_ws("", F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256))), 256))
-    return F.sha2(F.concat_ws("", sections), 256)
+def root(tree_leaves: Column) -> Column:
+    """The root alone of the tree over these :func:`leaves`."""
+    return _joined(F.transform(tree_leaves, lambda s: _joined(F.transform(s, _joined))))
 
 
 def edited_paragraphs(tree: Column, other: Column) -> Column:
@@ -40,9 +50,9 @@ def edited_paragraphs(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], F.array().cast("array<struct<section:int,paragraph:int>>")).otherwise(F.flatten(below))
 
 
-def spans(text: Column, size: int = SPAN_CHARS) -> Column:
-    """The distinct hashes of each paragraph's spans of ``size`` characters, counted from its start."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\\n]{{1,{size}}}"), F.lit(0)), lambda s: F.hash(s)))
+def spans(tree_leaves: Column) -> Column:
+    """The distinct :func:`leaves` of a tree, shortened to 32 bits each."""
+    return F.array_distinct(F.transform(F.flatten(F.flatten(tree_leaves)), lambda digest: F.hash(digest)))
 
 
 def likeness(mine: Column, other: Column) -> Column:
@@ -71,11 +81,12 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     around = F.struct(*(F.lit(value).cast(known.schema["this"].dataType[name].dataType).alias(name) for name, value in last.asDict().items())) if last else F.col("before")
     before = carry_forward(known, ["id"], "this", "before", before=True).select(F.struct("id").alias("key"), F.coalesce("before", around).alias("before"))
     heads = texts.join(before, "key").select(
-        F.struct("before.id").alias("to"), F.substring(texts["text"], F.lit(1), F.floor(F.col("before.n") / 2).cast("int")).alias("head"), spans(texts["text"]).alias("next_spans"))
+        F.struct("before.id").alias("to"), F.substring(texts["text"], F.lit(1), F.floor(F.col("before.n") / 2).cast("int")).alias("head"), spans(leaves(texts["text"])).alias("next_spans"))
     n = F.char_length("text")
     joined = texts.join(heads, texts["key"] == heads["to"]).select(
         "key.id", "text", n.alias("n_chars"), F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), "head").alias("edited"), "next_spans")
-    own = joined.select("*", spans(F.col("text")).alias("own_spans"))
-    return own.select(
-        F.col("id").alias(id_column), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), root(F.col("text")).alias("fingerprint"), root(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own_spans"), spans(F.col("edited"))).alias("near_edited"), likeness(F.col("own_spans"), F.col("next_spans")).alias("near_next"))
+    trees = joined.select(F.col("id").alias(id_column), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), leaves(F.col("text")).alias("own"), leaves(F.col("edited")).alias("after"), "next_spans")
+    marked = trees.select("*", root(F.col("own")).alias("fingerprint"), root(F.col("after")).alias("edited_fingerprint"), spans(F.col("own")).alias("own_spans"))
+    return marked.select(
+        id_column, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("own_spans"), spans(F.col("after"))).alias("near_edited"), likeness(F.col("own_spans"), F.col("next_spans")).alias("near_next"))

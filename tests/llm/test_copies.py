@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,19 @@ def test_bands_miss_few_similar_lines(spark):
     assert 0.010 < 1 - met / 20_000 < 0.017
 
 
+def test_shingles_are_all_distinct_runs_of_characters(monkeypatch):
+    draw = random.Random(2)
+    lines = ["".join(draw.choices("ab \u00e9\u4e2d\U0001f600", k=draw.randint(1, 90))) for _ in range(400)] + ["", None, "abcd", "abcde"]
+    for part, chunk in ((1 << 17, 4 << 20), (200, 4 << 20), (50, 50)):  # the last cuts nearly every line in pieces
+        monkeypatch.setattr(line_dedup, "_PART_BYTES", part)
+        monkeypatch.setattr(line_dedup, "CHUNK_BYTES", chunk)
+        found = line_dedup._by_row(pa.array(lines))
+        runs = [{line[i : i + 5] for i in range(len(line) - 4)} for line in (line or "" for line in lines)]
+        assert [len(own) for own in found] == [len(own) for own in runs]
+        for i in range(len(lines) - 1):
+            assert len(np.intersect1d(found[i], found[i + 1])) == len(runs[i] & runs[i + 1])
+
+
 def test_no_long_line_is_left_twice(docs):
     rest = line_dedup.drop_repeated_lines(docs)
     lines = rest.select(F.explode(F.split("text", "\n")).alias("line")).where("char_length(trim(line)) >= 16")
@@ -124,3 +139,14 @@ def test_branches_lead_to_the_edits(spark):
     trees = frame.select(merkle.hash_tree(F.col("a")).alias("a"), merkle.hash_tree(F.col("b")).alias("b"))
     found = trees.select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("e")).collect()
     assert [[tuple(x) for x in r.e] for r in found] == [r[2] for r in rows]
+
+
+def test_one_letter_more_leaves_a_long_paragraph_alike(spark):
+    draw = random.Random(3)
+    # Made-up words.
+    text = " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 9))) for _ in range(400))
+    rows = [(text, "x" + text, 0.95, 1), (text, text[:900] + text[960:], 0.9, 1), (text, text[::-1], 0, 0.05), (text, text, 1, 1), ("", None, 1, 1), (text, "", 0, 0)]
+    frame = spark.createDataFrame([r[:2] for r in rows], "a string, b string")
+    spans = (merkle.spans(merkle.leaves(F.col(name))) for name in "ab")
+    for found, (*_, least, most) in zip(frame.select(merkle.likeness(*spans)).collect(), rows, strict=True):
+        assert least <= found[0] <= most
