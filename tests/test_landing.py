@@ -131,3 +131,9 @@ def test_row_filters_drop_only_their_marker(spark):
     parsed = spark.createDataFrame(rows, "period string, value string")
     assert {tuple(r) for r in fl.drop_annual_average(parsed).collect()} == set(rows) - {("M13", "2.0")}
     assert {tuple(r) for r in fl.drop_missing_value(parsed).collect()} == set(rows) - {("M02", "-")}
+
+
+def test_wide_lines_of_one_part_are_dealt_to_many_tasks(spark):
+    rows = ld.wide_rows(_lines(spark, {"a_IMF.csv": IMF}).coalesce(1))
+    assert "REPARTITION_BY_COL" in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line_no for r in rows.collect()) == [2, 3, 4, 5]
