@@ -133,6 +133,19 @@ def test_row_filters_drop_only_their_marker(spark):
     assert {tuple(r) for r in fl.drop_missing_value(parsed).collect()} == set(rows) - {("M02", "-")}
 
 
+def test_parsed_lines_of_uploads_are_not_shuffled(spark):
+    lines = _lines(spark, {"a_IMF.csv": IMF})
+    requests = fl.upload_requests(_landing(spark, [("a_IMF.csv", "invented_goods")]), _catalog(spark))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cells = fl.upload_wide_cells(lines, requests)
+        assert "BroadcastHashJoin [file_name" in cells._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r._value for r in cells.where("outcome = 'sent'").collect()) == [140.25, 141.123456]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_wide_lines_of_one_part_are_dealt_to_many_tasks(spark):
     rows = ld.wide_rows(_lines(spark, {"a_IMF.csv": IMF}).coalesce(1))
     assert "REPARTITION_BY_COL" in rows._jdf.queryExecution().executedPlan().toString()
