@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from events_fixture import HISTORY_DDL, MESSAGE_DDL, event, message_rows
+from pricetide.operators import validation
 from pricetide.operators.quality import ConstraintViolation, constraint_violations
 from pricetide.operators.validation import InvalidEventError
 from pricetide.plans import history_jobs, refresh_jobs, stream_jobs
@@ -100,3 +101,19 @@ def test_publish_lag_reads_every_offset(spark, scratch):
     stamps = ["2024-02-15T12:00Z", "2024-02-15T14:00:00+0200", "2024-02-15T12:00:00.5+00", "2024-02-15T07:00:00-05:00", "2024-02-15T12:00:00", "soon"]
     spark.createDataFrame(message_rows([event(ingested_at=s) for s in stamps]), MESSAGE_DDL).write.parquet(f"{scratch}/price_events.parquet")
     assert [tuple(r) for r in history_jobs.publish_lag_stats(spark, scratch).collect()] == [("prices.raw.bls", 4, 5.0, 8.0, 6.375)]
+
+
+def _count_parses(monkeypatch):
+    parses, parse = [], validation.with_payload_fields
+    monkeypatch.setattr(validation, "with_payload_fields", lambda messages: parses.append(1) or parse(messages))
+    return parses
+
+
+CATALOG_DDL = "category string, label string, normalized_series string, bls_series_id string, imf_series_id string"
+
+
+def test_quarantine_replay_parses_the_messages_once(spark, folder, monkeypatch):
+    spark.createDataFrame([("invented_goods", "Invented goods", "invented_goods_index", "LONG.GOODS", None)], CATALOG_DDL).write.parquet(f"{folder}/series_catalog.parquet")
+    parses = _count_parses(monkeypatch)
+    assert _values(history_jobs.quarantine_replay(spark, folder)) == [90, 100, 101, 120]
+    assert len(parses) == 1
