@@ -117,3 +117,16 @@ def test_quarantine_replay_parses_the_messages_once(spark, folder, monkeypatch):
     parses = _count_parses(monkeypatch)
     assert _values(history_jobs.quarantine_replay(spark, folder)) == [90, 100, 101, 120]
     assert len(parses) == 1
+
+
+def test_landing_to_reports_parses_the_topics_once(spark, folder, monkeypatch):
+    spark.createDataFrame([("invented_goods", "Invented goods", "invented_goods_index", "LONG.GOODS", None)], CATALOG_DDL).write.parquet(f"{folder}/series_catalog.parquet")
+    lines = [("cu.data.1", 1, "series_id\tyear\tperiod\tvalue"), ("cu.data.1", 2, "LONG.GOODS\t2024\tM04\t130")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(f"{folder}/file_lines.parquet")
+    landed = [("cu.data.1", dt.datetime(2024, 5, 1), 60, None)]
+    spark.createDataFrame(landed, "file_name string, landed_at timestamp, byte_size bigint, chosen_category string").write.parquet(f"{folder}/landing_files.parquet")
+    parses = _count_parses(monkeypatch)
+    rows = refresh_jobs.landing_to_reports(spark, folder, f"{folder}/out").collect()
+    assert sorted(r.date.month for r in rows) == [1, 2, 3, 4]
+    assert [r.reason for r in spark.read.parquet(f"{folder}/out/quarantine_topics").collect()] == ["bad_date"]
+    assert len(parses) == 2  # the topics, then the messages of the landed file
