@@ -130,3 +130,9 @@ def test_landing_to_reports_parses_the_topics_once(spark, folder, monkeypatch):
     assert sorted(r.date.month for r in rows) == [1, 2, 3, 4]
     assert [r.reason for r in spark.read.parquet(f"{folder}/out/quarantine_topics").collect()] == ["bad_date"]
     assert len(parses) == 2  # the topics, then the messages of the landed file
+
+
+def test_replay_classes_are_compared_without_parsing_again(spark, folder):
+    classes = history_jobs.replay_classification(spark, folder)
+    assert not [f for f in classes.inputFiles() if "price_events" in f]
+    assert sorted((r.kafka_offset, r["class"]) for r in classes.collect()) == [(0, "revision"), (1, "new_point"), (3, "new_point")]
