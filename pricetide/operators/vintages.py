@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exact import pct_change
-from pricetide.operators.history import POINT
+from pricetide.operators.history import POINT, SERIES
 
 ARRIVAL_COLUMNS = ["record_hash", *POINT, "value", "ingest_seq", "arrived_at"]
+# A yearly change looks so many rows back.
+REACH = 12
 
 
 def _utc(time: str) -> Column:
@@ -50,22 +52,46 @@ def by_first_vintage(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def vintage_snapshots(merged: DataFrame, last_vintage: Column) -> DataFrame:
-    """The latest month, value and yearly change of each series as known at every quarter start.
+def _out_of_sight(merged: DataFrame) -> DataFrame:
+    """``steps`` of each series: from ``known`` on, no snapshot needs months before ``since``.
 
-    ``merged`` comes from :func:`by_first_vintage`. Each vintage sees only what had
-    arrived by then, in arrival order, as if nothing came later.
+    A snapshot takes the latest month and the row REACH before it. Months only come in, so
+    what has that many later ones never counts again.
     """
+    arrived = merged.groupBy(*SERIES, "known").agg(_newest(F.collect_set("date")).alias("dates"))
+    so_far = Window.partitionBy(*SERIES).orderBy("known").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dates = arrived.select(*SERIES, "known", _newest(F.array_distinct(F.flatten(F.collect_list("dates").over(so_far)))).alias("dates"))
+    full = dates.where(F.size("dates") > REACH).select(*SERIES, F.struct("known", F.array_min("dates").alias("since")).alias("step"))
+    return full.groupBy(*SERIES).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+
+
+def _newest(dates: Column) -> Column:
+    return F.slice(F.sort_array(dates, asc=False), 1, REACH + 1)
+
+
+def seen_versions(merged: DataFrame, last_vintage: Column) -> DataFrame:
+    """The versions of each series' last months at every ``vintage``, each as known then; see :func:`vintage_snapshots`."""
     version = Window.partitionBy("record_hash").orderBy("known")
     so_far = version.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.add_months(F.lead("known").over(version), -3), last_vintage)
     states = merged.select(
         *POINT, "known", F.min("first").over(so_far).alias("first"), F.max_by("value", "last").over(so_far).alias("value"), until.alias("until")
     )
-    seen = states.withColumn("vintage", F.explode(F.sequence("known", "until", F.expr("INTERVAL 3 MONTHS"))))
-    latest = seen.groupBy("vintage", *POINT).agg(F.max_by("value", "first").alias("value"))
-    series = ["vintage", "normalized_series", "source"]
-    year_before = F.lag("value", 12).over(Window.partitionBy(*series).orderBy("date"))
+    gone = F.get(F.filter("steps", lambda step: step["since"] > F.col("date")), F.lit(0))["known"]
+    placed = states.join(_out_of_sight(merged), SERIES, "left").withColumn("until", F.least("until", F.add_months(gone, -3)))
+    vintages = F.when(F.col("until") >= F.col("known"), F.sequence("known", "until", F.expr("INTERVAL 3 MONTHS")))
+    return placed.select(*POINT, "first", "value", F.explode(vintages).alias("vintage"))
+
+
+def vintage_snapshots(merged: DataFrame, last_vintage: Column) -> DataFrame:
+    """The latest month, value and yearly change of each series as known at every quarter start.
+
+    ``merged`` comes from :func:`by_first_vintage`. Each vintage sees only what had
+    arrived by then, in arrival order, as if nothing came later.
+    """
+    latest = seen_versions(merged, last_vintage).groupBy("vintage", *POINT).agg(F.max_by("value", "first").alias("value"))
+    series = ["vintage", *SERIES]
+    year_before = F.lag("value", REACH).over(Window.partitionBy(*series).orderBy("date"))
     last = latest.withColumn("before", year_before).groupBy(*series).agg(F.max_by(F.struct("date", "value", "before"), "date").alias("l"))
     return last.select(
         *series, F.col("l.date").alias("last_date"), F.col("l.value").alias("last_value"), pct_change(F.col("l.value"), F.col("l.before")).alias("last_pct_change_12m")

@@ -35,6 +35,22 @@ def test_revisions_are_counted_by_months_of_delay(spark):
     assert [tuple(r) for r in rows] == [("bls", 2, 1, 0.5), ("bls", 6, 1, 1.0)]
 
 
+def test_a_vintage_looks_only_at_the_last_thirteen_months(spark):
+    # Made-up series: 40 months in an order of arrival of their own, one in each of 40 quarters.
+    months = [dt.date(2000 + m // 12, m % 12 + 1, 1) for m in (17 * k % 40 for k in range(40))]
+    arrived = [dt.datetime(2010 + k // 4, k % 4 * 3 + 2, 1) for k in range(40)]
+    rows = [(f"h{k}", "bls", "s", month, Decimal(100 + 3 * k), k, arrived[k]) for k, month in enumerate(months)]
+    merged = vintages.by_first_vintage(spark.createDataFrame(rows, ARRIVAL_DDL))
+    last = F.lit(dt.date(2020, 1, 1))
+    assert vintages.seen_versions(merged, last).groupBy("vintage").count().agg(F.max("count")).first()[0] == 13
+    found = vintages.vintage_snapshots(merged, last).orderBy("vintage").collect()
+    assert len(found) == 40
+    for k, row in enumerate(found):
+        known = sorted((month, value) for _, _, _, month, value, _, _ in rows[: k + 1])
+        change = None if k < 12 else round(100 * (known[-1][1] / known[-13][1] - 1), 4)
+        assert (row.last_date, row.last_value, row.last_pct_change_12m) == (*known[-1], change)
+
+
 def test_each_vintage_knows_only_what_had_arrived(spark):
     merged = vintages.by_first_vintage(spark.createDataFrame(ARRIVALS, ARRIVAL_DDL))
     rows = vintages.vintage_snapshots(merged, F.lit(dt.date(2024, 10, 1))).orderBy("vintage").collect()
