@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators import history as hist
-from pricetide.operators.metrics import METRIC_COLUMNS, derive_metrics, lag_change_and_mean
+from pricetide.operators.metrics import METRIC_COLUMNS, lag_change_and_mean
 from pricetide.operators.normalize import OBSERVATION_COLUMNS, arrival_number, creation_time, history_bounds, normalize
 from pricetide.sources.commits import CommitLog
 from pricetide.sources.events import POSITION
@@ -48,7 +48,8 @@ def by_close(valid: DataFrame, series_folders: int, closed_in: Column | None = N
     """
     if closed_in is None:
         closed_in = F.trunc(F.to_utc_timestamp("published_at", F.current_timezone()), "month")
-    events = normalize(valid, keep=[*POSITION, "published_at"]).dropDuplicates(POSITION)
+    # The long record hash comes after the shuffle that drops copies.
+    events = normalize(valid.dropDuplicates(POSITION), keep=[*POSITION, "published_at"])
     placed = events.select("*", closed_in.alias("close_month"), arrival_number(0).alias("ingest_seq"))
     first = [c for c in FIRST if c != "created_at"]
     merged = placed.groupBy("close_month", "record_hash").agg(
@@ -61,6 +62,10 @@ def _folder(series_folders: int) -> Column:
     return F.pmod(F.xxhash64(*hist.SERIES), F.lit(series_folders)).cast("int")
 
 
+def _with_metrics(latest: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    return lag_change_and_mean(latest, {"pct_change_1m": 1, "pct_change_12m": REACH}, {"rolling_avg_3m": 3}, within)
+
+
 class State(NamedTuple):
     step: int
     base: str
@@ -147,8 +152,7 @@ class ClosedHistory:
             return
         base = self._write_base(history)
         newest = history.groupBy(*hist.POINT).agg(F.max_by(F.struct(*(c for c in history.columns if c not in hist.POINT)), F.struct("created_at", "ingest_seq")).alias("v"))
-        latest = newest.select(*hist.POINT, "v.*")
-        points = latest.join(derive_metrics(latest), hist.POINT).select(*OBSERVATION_COLUMNS, *METRICS, _folder(self.series_folders).alias("folder"))
+        points = _with_metrics(newest.select(*hist.POINT, "v.*")).select(*OBSERVATION_COLUMNS, *METRICS, _folder(self.series_folders).alias("folder"))
         path, recent = self.log.write(points, "points", ("folder",)), self.log.write(self._recent(history.limit(0), F.lit(False), 0), "recent")
         folders = history.select(_folder(self.series_folders)).distinct().collect()
         self.log.record([(0, "base", str(history.count()), base), (0, "recent", "", recent), *((0, "points", str(f), f"{path}/folder={f}") for [f] in folders)])
@@ -167,13 +171,14 @@ class ClosedHistory:
         if month in state.reports:
             return
         step, base, earlier = state.step + 1, self._base(state.base), self.spark.read.parquet(state.recent)
-        own = delta.join(base.select("record_hash", F.lit(True).alias("in_base")), "record_hash", "left")
-        own = self._recent(own, F.coalesce("in_base", F.lit(False)), step)
-        merged = earlier.unionByName(own).groupBy("record_hash").agg(
+        # Dealt as the base is, so that one shuffle serves the merge and the look into the base.
+        dealt = earlier.unionByName(self._recent(delta, F.lit(False), step)).repartition(self.hash_buckets, "record_hash")
+        merged = dealt.groupBy("record_hash").agg(
             F.min_by(F.struct(*FIRST), "ingest_seq").alias("first"), F.max_by(F.struct(*LAST), "last_close").alias("last"),
-            F.bool_or("in_base").alias("in_base"), F.min("first_close").alias("first_close"), F.max("last_close").alias("last_close"),
+            F.min("first_close").alias("first_close"), F.max("last_close").alias("last_close"),
         )
-        versions = merged.select("record_hash", "first.*", "last.*", "in_base", "first_close", "last_close").select(*earlier.columns)
+        known = merged.join(base.select("record_hash", F.lit(True).alias("in_base")), "record_hash", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))
+        versions = known.select("record_hash", "first.*", "last.*", "in_base", "first_close", "last_close").select(*earlier.columns)
         counted = Observation()
         is_new = ~F.col("in_base") & (F.col("first_close") == step)
         recent_path = self.log.write(versions.observe(counted, F.count_if(is_new).alias("new_versions"), F.count(F.lit(1)).alias("recent")), "recent")
@@ -198,19 +203,24 @@ class ClosedHistory:
 
     def _changed_points(self, points: DataFrame, arrived: DataFrame) -> DataFrame:
         """``points`` with the newest arrived versions, new metrics where these reach, the value ``before`` and the old metrics."""
-        again = arrived.where("NOT is_new").select("record_hash", *(F.col(c).alias(f"_{c}") for c in LAST))
-        before = points.join(again, "record_hash", "left").select(
-            *(F.coalesce(f"_{c}", c).alias(c) if c in LAST else F.col(c) for c in OBSERVATION_COLUMNS), F.col("value").alias("before"), *(F.col(m).alias(f"old_{m}") for m in METRICS)
-        )
+        # Stored and arrived rows lie below each other, so that one shuffle serves the merge of versions,
+        # that of points, the windows of all series in a folder, and the folder's one file.
         rest = [c for c in OBSERVATION_COLUMNS if c not in hist.POINT]
-        newest = arrived.where("is_new").groupBy(*hist.POINT).agg(F.max_by(F.struct(*rest), "ingest_seq").alias("new"))
-        now = before.join(newest, hist.POINT, "full").select(*hist.POINT, *(F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in rest), "before", *(f"old_{m}" for m in METRICS))
-        # One shuffle serves the windows of all series in a folder and the folder's one file.
-        dealt = now.withColumn("folder", _folder(self.series_folders)).repartition("folder")
+        version, last, old = F.struct(*rest), F.struct(*LAST), F.struct("value", *METRICS)
+        place = ["folder", *hist.SERIES, "date"]
+        own, fresh = points.withColumn("folder", _folder(self.series_folders)), arrived.withColumn("folder", _folder(self.series_folders))
+        rows = own.select(*place, "record_hash", version.alias("stored"), old.alias("old")).unionByName(
+            fresh.select(*place, "record_hash", F.when(F.col("is_new"), version).alias("new"), F.when(~F.col("is_new"), last).alias("again")), allowMissingColumns=True
+        )
+        versions = rows.repartition("folder").groupBy(*place, "record_hash").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("stored", "old", "new", "again")))
+        again = F.struct(*(F.coalesce(f"again.{c}", f"stored.{c}").alias(c) if c in LAST else F.col(f"stored.{c}").alias(c) for c in rest))
+        merged = versions.withColumn("stored", F.when(F.col("stored").isNotNull(), again)).groupBy(*place).agg(
+            F.first("stored", ignorenulls=True).alias("stored"), F.first("old", ignorenulls=True).alias("old"), F.max_by("new", "new.ingest_seq").alias("new")
+        )
+        now = merged.withColumn("now", F.coalesce("new", "stored")).select(*place, "now.*", F.col("old.value").alias("before"), *(F.col(f"old.{m}").alias(f"old_{m}") for m in METRICS))
         reach = Window.partitionBy("folder", *hist.SERIES).orderBy("date").rowsBetween(-REACH, Window.currentRow)
-        flagged = dealt.withColumn("reached", F.max(F.coalesce(F.col("before") != F.col("value"), F.lit(True))).over(reach))
-        fresh = lag_change_and_mean(flagged, {"pct_change_1m": 1, "pct_change_12m": REACH}, {"rolling_avg_3m": 3}, within=("folder",))
-        return fresh.select("folder", *now.columns, *(F.when(F.col("reached"), F.col(m)).otherwise(F.col(f"old_{m}")).alias(m) for m in METRICS))
+        flagged = now.withColumn("reached", F.max(F.coalesce(F.col("before") != F.col("value"), F.lit(True))).over(reach))
+        return _with_metrics(flagged, within=("folder",)).select(*now.columns, *(F.when(F.col("reached"), F.col(m)).otherwise(F.col(f"old_{m}")).alias(m) for m in METRICS))
 
 
 def close_months(spark: SparkSession, root: str, history: DataFrame, valid: DataFrame, closed_in: Column | None = None, **sizes) -> ClosedHistory:

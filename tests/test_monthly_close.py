@@ -91,3 +91,11 @@ def test_untouched_folders_and_the_base_stay(spark, scratch, messages):
     plan = messages.select(F.col("msg_key").alias("record_hash")).join(base.select("record_hash", "value"), "record_hash", "left")._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def test_a_close_shuffles_points_and_versions_once(spark, scratch):
+    spark.createDataFrame([], closing.POINTS).write.parquet(f"{scratch}/points")
+    points = spark.read.schema(closing.POINTS).parquet(f"{scratch}/points")
+    arrived = points.drop(*closing.METRICS).withColumn("is_new", F.lit(True))
+    changed = closing.ClosedHistory(spark, f"{scratch}/d")._changed_points(points, arrived)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
