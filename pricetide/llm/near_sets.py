@@ -84,29 +84,42 @@ def _grouped(shared: DataFrame, about: DataFrame, confirmed: Callable[[DataFrame
     Copies of one text tend to be closest to the original, which shares more buckets with
     them than they do with each other. So each bucket first compares its members with the
     one that meets most others, then with the one that meets most of what that left apart.
-    What this ties together needs no more comparing. Only members that are still in
-    different components are compared with each other, by their sketches first.
+    What this ties together needs no more comparing, nor do these leaders. Only other members
+    that are still in different components are compared with each other, by their sketches first.
+
+    Members are bare ids; sketches only join the distinct pairs, which are far fewer.
     """
     words = len(about.schema["about"].dataType) - 2
     meets = shared.groupBy("id").agg(F.sum("met").alias("meets"))
-    members = stored(shared.join(meets.join(about, "id"), "id").select("bucket", "id", "meets", "about"), "members")
-    known, links = members.withColumn("component", F.col("id")), None
+    known, links = shared.join(meets, "id").select("bucket", "id", "meets", F.col("id").alias("component"), F.lit(False).alias("led")), None
     for step in range(LEADER_ROUNDS):
         rest = known
         if step:
-            first = known.groupBy("bucket").agg(F.max_by("component", F.struct("meets", "id")).alias("tied"))
+            first = known.where("led").select("bucket", F.col("component").alias("tied"))
             rest = known.join(first, "bucket").where("component <> tied")
-        leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "about", "component"), F.struct("meets", "id")).alias("leader"))
-        met = known.join(leaders, "bucket").select("id", "about", "component", F.col("leader.id").alias("with"), F.col("leader.about").alias("beside"), F.col("leader.component").alias("apart"))
-        near = stored(confirmed(_pairs(met.where("component <> apart").where(_can_be_alike("about", "beside", words, percent)))), "links")
+        leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "component"), F.struct("meets", "id")).alias("leader"))
+        # Buckets without a new leader are tied together and stay behind.
+        met = stored(known.join(leaders, "bucket").select("bucket", "id", "meets", "component", "led", F.col("leader.id").alias("with"), F.col("leader.component").alias("apart")), "members")
+        pairs = stored(_pairs(met.where("NOT led AND component <> apart")), "pairs")
+        asked = _asked(about, pairs.select(F.explode(F.array("a", "b"))))
+        pairs = pairs.join(asked.toDF("a", "mine"), "a").join(asked.toDF("b", "other"), "b")
+        near = stored(confirmed(pairs.where(_can_be_alike("mine", "other", words, percent)).select("a", "b")), "links")
         links = links.union(near) if links else near
-        known = stored(members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
-    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    left = known.join(mixed, "bucket")
-    right = left.select("bucket", F.col("id").alias("with"), F.col("about").alias("beside"), F.col("component").alias("apart"))
-    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("apart")) & _can_be_alike("about", "beside", words, percent))
+        now = met.select("bucket", "id", "meets", (F.col("led") | (F.col("id") == F.col("with"))).alias("led"))
+        known = stored(now.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
+    others = known.where("NOT led")
+    mixed = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    apart = stored(others.join(mixed, "bucket"), "members")
+    still = apart.join(_asked(about, apart.select("id")), "id").select("bucket", "id", "component", "about")
+    beside = still.select("bucket", F.col("id").alias("with"), F.col("about").alias("beside"), F.col("component").alias("apart"))
+    rest = still.join(beside.withColumnRenamed("bucket", "same"), (F.col("bucket") == F.col("same")) & (F.col("component") < F.col("apart")) & _can_be_alike("about", "beside", words, percent))
     return components(links.union(stored(confirmed(_pairs(rest)), "links")))
 
 
+def _asked(about: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sketches of ``ids``, and few others, so that a join need not shuffle all."""
+    return with_possible(about, "id", ids, "asked").where("asked").drop("asked")
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()

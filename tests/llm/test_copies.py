@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.llm import line_dedup, merkle, near_dedup
+from pricetide.llm import line_dedup, merkle, near_dedup, near_sets
 from pricetide.llm.components import components
 
 
@@ -60,6 +60,20 @@ def test_a_chain_and_a_crowd_of_near_copies(spark):
     assert found == {i: 0 if i < 1000 else 1000 for i, _ in crowd + chain}
 
 
+def test_members_of_a_bucket_are_compared_once(spark):
+    asked = []
+
+    def confirmed(pairs):
+        asked.extend(tuple(r) for r in pairs.collect())
+        return pairs.where("a = 20 AND b = 21")
+
+    buckets = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (2, 21), (2, 22)], "bucket long, id long")
+    about = buckets.selectExpr("id", "struct(20 AS least, 20 AS most, 0L AS s0) AS about")
+    found = {r.id: r.component for r in near_sets.sketched_groups(buckets, about, confirmed, 80).collect()}
+    assert found == {20: 20, 21: 20}
+    assert sorted(asked) == [(10, 11), (20, 21), (20, 22), (21, 22)]
+
+
 def test_repeated_lines_go_and_others_stay(spark, odd_docs):
     first = "The quick brown fox jumps over the lazy dog while seven wizards brew a potion in the old tower by the sea."
     rows = [(1, f"{first}\nonly here, and long enough\nshort"), (2, f"short\n{first.replace('seven', 'eight')}\n\nanother line that stands alone"), (3, first), (4, None), (5, ""), (None, first), (6, f"{first}\n{first}"), (7, "a wholly different sentence of its own")]
