@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text that are worked on at once; longer texts are taken in parts.
-CHUNK_BYTES = 4 << 20
+# Bytes of text that are worked on at once; longer texts are taken in parts. Each byte needs up to
+# a hundred bytes of arrays.
+CHUNK_BYTES = 1 << 20
 
 
 def utf8_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

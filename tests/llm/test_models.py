@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pricetide.llm import jobs, language, quality
@@ -71,3 +74,16 @@ def test_language_of_odd_rows(docs, odd_docs):
     assert all(0 < r.score <= 1 for r in rows if r.doc_id in (4, 5, 6))
     unlearned = language.fit_languages(docs.where("false"))
     assert {r.lang_pred for r in language.identify_languages(odd_docs, unlearned).collect()} == {"und"}
+
+
+def test_scoring_many_texts_holds_few_arrays_at_once():
+    # Made-up texts, 12 MB in all.
+    texts = pa.array([f"{i} plain words in a row " * 50 for i in range(10_000)])
+    weights = np.zeros((quality.BUCKETS, 1), np.float32)
+    tracemalloc.start()
+    quality.weighted_sums(texts, weights, quality.GRAM)
+    for _ in quality._presences(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
