@@ -1,24 +1,25 @@
 """The observation history closed month by month, without rebuilding what a month leaves alone.
 
-Three tables are kept, and a log of written folders says which of them readers see:
-
-- The **base** holds all versions up to some close, in buckets by record hash. A month's
-  events are matched with it bucket by bucket, so years of history are never shuffled.
-- **Recent** versions came since. They are written anew at each close, and folded into a new
-  base once they have grown to a share of it: readers never open more than two folders.
-- **Points** hold each point's latest version with its metrics, in folders by series. Only
-  folders with series of the month are written anew, and in them only rows that a changed
-  value reaches, up to twelve rows later, get new metrics.
+Two bucketed tables only ever grow, and a log says which of their parts readers see:
+
+- **Versions**, in buckets by record hash. A close adds the month's new versions and the
+  known ones that came again.
+- **Points**, in buckets by series: each point's latest version with its metrics. A close adds
+  the rows that changed. Once these have grown to a share of the table, a close writes all rows
+  anew and earlier parts are no longer read.
+
+The newest row of a version or point counts. Only a month's own events are shuffled, never what is stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Iterable
+import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import history as hist
@@ -30,48 +31,50 @@ from pricetide.sources.events import POSITION
 LAST = ["value", "units", "frequency"]
 FIRST = [c for c in OBSERVATION_COLUMNS if c not in (*LAST, "record_hash")]
 METRICS = [c for c in METRIC_COLUMNS if c not in hist.POINT]
-REACH = 12
-POINTS = (
-    "ingest_seq bigint, source string, source_series_id string, normalized_series string, category string, region string, date date, year int, month int, "
-    "value decimal(12,4), units string, frequency string, record_hash string, created_at timestamp, pct_change_1m decimal(12,4), pct_change_12m decimal(12,4), rolling_avg_3m decimal(12,4)"
-)
+# A version's place in the order of arrival.
+ORDER = ["created_at", "ingest_seq"]
+POINT_COLUMNS = [*ORDER, *(c for c in hist.LATEST_COLUMNS if c not in hist.POINT)]
 REPORT = "close_month date, events bigint, new_versions bigint, new_points bigint, changed_values bigint, changed_metrics bigint"
+BUCKETED_BY = {"versions": ["record_hash"], "points": hist.SERIES}
+ROWS_PER_BUCKET = 500_000
 
 
-def by_close(valid: DataFrame, series_folders: int, closed_in: Column | None = None) -> DataFrame:
-    """Valid messages merged to one row per record hash and month in which they are closed.
-
-    That is the UTC month of publication unless ``closed_in`` says otherwise.
+def by_month(valid: DataFrame, closed_in: Column | None = None) -> DataFrame:
+    """Valid messages as observations with the ``close_month`` in which they are closed.
 
-    ``close_month``, ``folder`` of the series, ``events``, the observation columns, with the
-    order of arrival as ``ingest_seq`` and no ``created_at``. Redelivered messages count once.
+    That is the UTC month of publication unless ``closed_in`` says otherwise. The order of
+    arrival is ``ingest_seq``; there is no ``created_at`` yet. Redelivered messages stay.
     """
     if closed_in is None:
         closed_in = F.trunc(F.to_utc_timestamp("published_at", F.current_timezone()), "month")
-    # The long record hash comes after the shuffle that drops copies.
-    events = normalize(valid.dropDuplicates(POSITION), keep=[*POSITION, "published_at"])
+    events = normalize(valid, keep=[*POSITION, "published_at"])
     placed = events.select("*", closed_in.alias("close_month"), arrival_number(0).alias("ingest_seq"))
-    first = [c for c in FIRST if c != "created_at"]
-    merged = placed.groupBy("close_month", "record_hash").agg(
-        F.count(F.lit(1)).alias("events"), F.min_by(F.struct(*first), "ingest_seq").alias("first"), F.max_by(F.struct(*LAST), "ingest_seq").alias("last")
-    )
-    return merged.select("close_month", "events", "record_hash", "first.*", "last.*").withColumn("folder", _folder(series_folders))
+    return placed.select(*(c for c in OBSERVATION_COLUMNS if c != "created_at"), "close_month")
 
 
-def _folder(series_folders: int) -> Column:
-    return F.pmod(F.xxhash64(*hist.SERIES), F.lit(series_folders)).cast("int")
+def _newest(rows: DataFrame, *key: str) -> DataFrame:
+    """Of the rows with a key, the one of the latest part."""
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*(c for c in rows.columns if c not in (*key, "part"))), "part").alias("newest"))
+    return newest.select(*key, "newest.*")
 
 
-def _with_metrics(latest: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    return lag_change_and_mean(latest, {"pct_change_1m": 1, "pct_change_12m": REACH}, {"rolling_avg_3m": 3}, within)
+def _merged(versions: DataFrame) -> DataFrame:
+    """One row per record hash: identity from the first arrival, value, units and frequency from the last."""
+    merged = versions.groupBy("record_hash").agg(F.min_by(F.struct(*FIRST), "ingest_seq").alias("first"), F.max_by(F.struct(*LAST), "ingest_seq").alias("last"))
+    return merged.select("record_hash", "first.*", "last.*").select(*OBSERVATION_COLUMNS)
+
+
+def _with_metrics(latest: DataFrame) -> DataFrame:
+    return lag_change_and_mean(latest, {"pct_change_1m": 1, "pct_change_12m": 12}, {"rolling_avg_3m": 3})
 
 
 class State(NamedTuple):
     step: int
-    base: str
-    base_rows: int
-    recent: str
-    points: dict[int, str]
+    buckets: int
+    base: list[str]
+    points: list[str]
+    whole_rows: int
+    added_rows: int
     reports: dict[str, dict]
 
 
@@ -79,14 +82,12 @@ class State(NamedTuple):
 class ClosedHistory:
     """The tables and log under ``root``; ``start`` once, then ``close`` each month in order.
 
-    ``hash_buckets`` and ``series_folders`` should grow with the history, so that a bucket
-    or folder fits a task. ``fold_share`` is the share of the base that recent versions may reach.
+    ``fold_share`` is the share of all points that rows added since they were last written
+    whole may reach.
     """
 
     spark: SparkSession
     root: str
-    hash_buckets: int = 8
-    series_folders: int = 8
     fold_share: float = 0.5
 
     @property
@@ -96,45 +97,54 @@ class ClosedHistory:
     # --- what readers see ------------------------------------------------------
 
     def _state(self) -> State:
-        """What the log says: the folders in use, the rows of the base, and the closed months."""
-        lines = self.log.lines()
-        last = {line.kind: line for line in lines}
-        if not lines:
-            return State(0, "", 0, "", {}, {})
-        points = {int(line.name): line.path for line in lines if line.kind == "points"}
-        reports = {r["close_month"]: r for r in (json.loads(line.name) for line in lines if line.kind == "report")}
-        return State(lines[-1].step, last["base"].path, int(last["base"].name), last["recent"].path, points, reports)
-
-    def _base(self, path: str) -> DataFrame:
-        """The base as a bucketed table of the session's catalog, which only points to the folder."""
-        name = f"closed_history_{path.rsplit('/', 1)[-1]}"
+        """What the log says: the parts in use, how many rows they have, and the closed months."""
+        step, buckets, base, points, whole, added, reports = 0, 0, [], [], 0, 0, {}
+        for line in self.log.lines():
+            step = line.step
+            if line.kind == "buckets":
+                buckets = int(line.name)
+            elif line.kind == "versions":
+                base.append(line.path)
+            elif line.kind == "whole_points":
+                points, whole, added = [line.path], int(line.name), 0
+            elif line.kind == "points":
+                points, added = [*points, line.path], added + int(line.name)
+            else:
+                report = json.loads(line.name)
+                reports[report["close_month"]] = report
+        return State(step, buckets, base, points, whole, added, reports)
+
+    def _name(self, kind: str) -> str:
+        return f"closed_{kind}_{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:32]}"
+
+    def _path(self, kind: str) -> str:
+        return f"{self.root.rstrip('/')}/{kind}"
+
+    def _table(self, kind: str, parts: list[str]) -> DataFrame:
+        """Some parts of a bucketed table; the session's catalog only points to its folder."""
+        name = self._name(kind)
         if not self.spark.catalog.tableExists(name):
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (record_hash) INTO {self.hash_buckets} BUCKETS LOCATION '{path}'")
-        return self.spark.table(name)
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.spark.read.parquet(self._path(kind)).schema)
+            keys, buckets = ", ".join(BUCKETED_BY[kind]), self._state().buckets
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (part) CLUSTERED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{self._path(kind)}'")
+            self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name).where(F.col("part").isin(parts))
 
-    def _write_base(self, versions: DataFrame) -> str:
-        path = self.log.fresh("base")
-        table = versions.select(*OBSERVATION_COLUMNS).repartition(self.hash_buckets, "record_hash").write.format("parquet")
-        table.bucketBy(self.hash_buckets, "record_hash").option("path", path).saveAsTable(f"closed_history_{path.rsplit('/', 1)[-1]}")
-        return path
+    def _add(self, kind: str, rows: DataFrame, part: str, buckets: int) -> None:
+        """Add a part to a table, still invisible to readers."""
+        writer = rows.withColumn("part", F.lit(part)).write.format("parquet").mode("append").partitionBy("part")
+        writer.bucketBy(buckets, *BUCKETED_BY[kind]).option("path", self._path(kind)).saveAsTable(self._name(kind))
 
-    def _versions(self, base: DataFrame, recent: DataFrame) -> DataFrame:
-        again = recent.where("in_base").select("record_hash", *(F.col(c).alias(f"_{c}") for c in LAST))
-        known = base.join(again, "record_hash", "left").select(*(F.coalesce(f"_{c}", c).alias(c) if c in LAST else c for c in OBSERVATION_COLUMNS))
-        return known.unionByName(recent.where("NOT in_base").select(*OBSERVATION_COLUMNS))
+    def _base(self, parts: list[str]) -> DataFrame:
+        return self._table("versions", parts)
 
     def observations(self) -> DataFrame:
         """The observation table after the last close."""
-        state = self._state()
-        return self._versions(self._base(state.base), self.spark.read.parquet(state.recent))
+        return _newest(self._base(self._state().base), "record_hash").select(*OBSERVATION_COLUMNS)
 
     def points(self) -> DataFrame:
         """Every point's latest version and metrics after the last close."""
-        return self._read_points(self._state().points.values())
-
-    def _read_points(self, paths: Iterable[str]) -> DataFrame:
-        return self.log.read(list(paths), POINTS)
+        return _newest(self._table("points", self._state().points), *hist.SERIES, "date")
 
     def report(self) -> DataFrame:
         """One row per closed month with what it changed; months between closes have zeros."""
@@ -146,93 +156,85 @@ class ClosedHistory:
 
     # --- writing ------------------------------------------------------------------
 
-    def start(self, history: DataFrame) -> None:
-        """Take over a stored history with its latest points and metrics, unless that was done before."""
-        if self.log.lines("base"):
-            return
-        base = self._write_base(history)
-        newest = history.groupBy(*hist.POINT).agg(F.max_by(F.struct(*(c for c in history.columns if c not in hist.POINT)), F.struct("created_at", "ingest_seq")).alias("v"))
-        points = _with_metrics(newest.select(*hist.POINT, "v.*")).select(*OBSERVATION_COLUMNS, *METRICS, _folder(self.series_folders).alias("folder"))
-        path, recent = self.log.write(points, "points", ("folder",)), self.log.write(self._recent(history.limit(0), F.lit(False), 0), "recent")
-        folders = history.select(_folder(self.series_folders)).distinct().collect()
-        self.log.record([(0, "base", str(history.count()), base), (0, "recent", "", recent), *((0, "points", str(f), f"{path}/folder={f}") for [f] in folders)])
-
     @staticmethod
-    def _recent(versions: DataFrame, in_base: Column, step: int) -> DataFrame:
-        return versions.select(*OBSERVATION_COLUMNS, in_base.alias("in_base"), F.lit(step).alias("first_close"), F.lit(step).alias("last_close"))
+    def _part(step: int) -> str:
+        """A name that nobody has used; names of later steps are greater."""
+        return f"{step:08d}-{uuid.uuid4().hex}"
+
+    def start(self, history: DataFrame, expected_rows: int = 0) -> None:
+        """Take over a stored history with its latest points and metrics, unless that was done before.
+
+        ``expected_rows`` are those to come; the number of buckets follows from all rows.
+        """
+        if self.log.lines("buckets"):
+            return
+        part, buckets = self._part(0), max(8, -(-(history.count() + expected_rows) // ROWS_PER_BUCKET))
+        self._add("versions", _merged(history.repartition(buckets, "record_hash")).withColumn("is_new", F.lit(True)), part, buckets)
+        latest = history.groupBy(*hist.SERIES, "date").agg(F.max(F.struct(*POINT_COLUMNS)).alias("v")).select(*hist.SERIES, "date", "v.*")
+        counted = Observation()
+        points = _with_metrics(latest.repartition(buckets, *hist.SERIES)).observe(counted, F.count(F.lit(1)).alias("rows"))
+        self._add("points", points, part, buckets)
+        self.log.record([(0, "buckets", str(buckets), ""), (0, "versions", "", part), (0, "whole_points", str(counted.get["rows"]), part)])
 
-    def close(self, month: str, delta: DataFrame, folders: list[int], events: int) -> None:
-        """Merge one month's ``delta`` of new and repeated versions; a month that was closed before is left alone.
+    def close(self, month: str, events: DataFrame, n_events: int) -> None:
+        """Merge one month's ``events`` into the tables; a month that was closed before is left alone.
 
-        ``delta`` has the observation columns, with an ``ingest_seq`` above all earlier ones.
-        ``folders`` are those of its series. Readers see all of the close or nothing of it.
+        ``events`` have the observation columns, with an ``ingest_seq`` above all earlier ones.
+        Readers see all of the close or nothing of it.
         """
         state = self._state()
         if month in state.reports:
             return
-        step, base, earlier = state.step + 1, self._base(state.base), self.spark.read.parquet(state.recent)
-        # Dealt as the base is, so that one shuffle serves the merge and the look into the base.
-        dealt = earlier.unionByName(self._recent(delta, F.lit(False), step)).repartition(self.hash_buckets, "record_hash")
-        merged = dealt.groupBy("record_hash").agg(
-            F.min_by(F.struct(*FIRST), "ingest_seq").alias("first"), F.max_by(F.struct(*LAST), "last_close").alias("last"),
-            F.min("first_close").alias("first_close"), F.max("last_close").alias("last_close"),
-        )
-        known = merged.join(base.select("record_hash", F.lit(True).alias("in_base")), "record_hash", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))
-        versions = known.select("record_hash", "first.*", "last.*", "in_base", "first_close", "last_close").select(*earlier.columns)
-        counted = Observation()
-        is_new = ~F.col("in_base") & (F.col("first_close") == step)
-        recent_path = self.log.write(versions.observe(counted, F.count_if(is_new).alias("new_versions"), F.count(F.lit(1)).alias("recent")), "recent")
-        recent = self.spark.read.parquet(recent_path)
-
-        arrived = recent.where(F.col("last_close") == step).withColumn("is_new", is_new)
-        points = self._read_points(state.points[f] for f in folders if f in state.points)
-        changed, noted = self._changed_points(points, arrived), Observation()
-        new_point, moved = F.col("before").isNull(), F.col("before") != F.col("value")
-        differs = new_point | ~F.struct(*METRICS).eqNullSafe(F.struct(*(f"old_{m}" for m in METRICS)))
-        watched = changed.observe(noted, F.count_if(new_point).alias("new_points"), F.count_if(moved).alias("changed_values"), F.count_if(differs).alias("changed_metrics"))
-        points_path = self.log.write(watched.select(*OBSERVATION_COLUMNS, *METRICS, "folder"), "points", ("folder",))
-
-        lines = [(step, "points", str(f), f"{points_path}/folder={f}") for f in folders]
-        if counted.get["recent"] > self.fold_share * state.base_rows:
-            folded = self._write_base(self._versions(base, recent))
-            lines += [(step, "base", str(self.spark.read.parquet(folded).count()), folded), (step, "recent", "", self.log.write(recent.limit(0), "recent"))]
-        else:
-            lines.append((step, "recent", "", recent_path))
-        report = {"close_month": month, "events": events, "new_versions": counted.get["new_versions"], **noted.get}
-        self.log.record([*lines, (step, "report", json.dumps(report), "")])
-
-    def _changed_points(self, points: DataFrame, arrived: DataFrame) -> DataFrame:
-        """``points`` with the newest arrived versions, new metrics where these reach, the value ``before`` and the old metrics."""
-        # Stored and arrived rows lie below each other, so that one shuffle serves the merge of versions,
-        # that of points, the windows of all series in a folder, and the folder's one file.
-        rest = [c for c in OBSERVATION_COLUMNS if c not in hist.POINT]
-        version, last, old = F.struct(*rest), F.struct(*LAST), F.struct("value", *METRICS)
-        place = ["folder", *hist.SERIES, "date"]
-        own, fresh = points.withColumn("folder", _folder(self.series_folders)), arrived.withColumn("folder", _folder(self.series_folders))
-        rows = own.select(*place, "record_hash", version.alias("stored"), old.alias("old")).unionByName(
-            fresh.select(*place, "record_hash", F.when(F.col("is_new"), version).alias("new"), F.when(~F.col("is_new"), last).alias("again")), allowMissingColumns=True
-        )
-        versions = rows.repartition("folder").groupBy(*place, "record_hash").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("stored", "old", "new", "again")))
-        again = F.struct(*(F.coalesce(f"again.{c}", f"stored.{c}").alias(c) if c in LAST else F.col(f"stored.{c}").alias(c) for c in rest))
-        merged = versions.withColumn("stored", F.when(F.col("stored").isNotNull(), again)).groupBy(*place).agg(
-            F.first("stored", ignorenulls=True).alias("stored"), F.first("old", ignorenulls=True).alias("old"), F.max_by("new", "new.ingest_seq").alias("new")
+        step = state.step + 1
+        part, counted, noted = self._part(step), Observation(), Observation()
+        # Dealt as the stored versions are, which therefore stay where they are.
+        merged = _merged(events.repartition(state.buckets, "record_hash"))
+        known = self._base(state.base).where("is_new").select("record_hash", F.struct(*FIRST).alias("known"))
+        versions = merged.hint("shuffle_hash").join(known, "record_hash", "left").withColumn("is_new", F.col("known").isNull())
+        identified = versions.select("record_hash", *(F.when(F.col("is_new"), F.col(c)).otherwise(F.col(f"known.{c}")).alias(c) for c in FIRST), *LAST, "is_new")
+        self._add("versions", identified.observe(counted, F.count_if("is_new").alias("new_versions")), part, state.buckets)
+
+        # Laid into the same buckets, the month's versions meet the stored points without a shuffle of these.
+        arrived = self._part(step)
+        dealt = self._base([part]).select(*hist.SERIES, "date", *POINT_COLUMNS).repartition(state.buckets, *hist.SERIES)
+        self._add("points", dealt.select("*", *(F.lit(None).cast("decimal(12,4)").alias(m) for m in METRICS)), arrived, state.buckets)
+        changed = self._changed_points(self._table("points", [*state.points, arrived]), arrived)
+        new_point, moved = F.col("old").isNull(), F.col("old.value") != F.col("value")
+        differs = new_point | ~F.struct(*METRICS).eqNullSafe(F.struct(*(f"old.{m}" for m in METRICS)))
+        whole = state.added_rows > self.fold_share * state.whole_rows
+        to_write = F.lit(whole) | differs | ~F.struct(*POINT_COLUMNS).eqNullSafe(F.struct(*(f"old.{c}" for c in POINT_COLUMNS)))
+        watched = changed.observe(
+            noted, F.count_if(new_point).alias("new_points"), F.count_if(moved).alias("changed_values"), F.count_if(differs).alias("changed_metrics"), F.count_if(to_write).alias("rows")
         )
-        now = merged.withColumn("now", F.coalesce("new", "stored")).select(*place, "now.*", F.col("old.value").alias("before"), *(F.col(f"old.{m}").alias(f"old_{m}") for m in METRICS))
-        reach = Window.partitionBy("folder", *hist.SERIES).orderBy("date").rowsBetween(-REACH, Window.currentRow)
-        flagged = now.withColumn("reached", F.max(F.coalesce(F.col("before") != F.col("value"), F.lit(True))).over(reach))
-        return _with_metrics(flagged, within=("folder",)).select(*now.columns, *(F.when(F.col("reached"), F.col(m)).otherwise(F.col(f"old_{m}")).alias(m) for m in METRICS))
+        self._add("points", watched.where(to_write).drop("old"), part, state.buckets)
+
+        found = dict(noted.get)
+        kind, rows = "whole_points" if whole else "points", found.pop("rows")
+        report = {"close_month": month, "events": n_events, "new_versions": counted.get["new_versions"], **found}
+        self.log.record([(step, "versions", "", part), (step, kind, str(rows), part), (step, "report", json.dumps(report), "")])
+
+    @staticmethod
+    def _changed_points(points: DataFrame, arrived: str) -> DataFrame:
+        """All ``points`` after the versions of the part ``arrived``, with new metrics and what was stored before as ``old``.
+
+        A known version that came again keeps its place in the order of arrival.
+        """
+        version = F.struct(*ORDER, "part", *(c for c in POINT_COLUMNS if c not in ORDER))
+        stored = F.when(F.col("part") != arrived, F.struct("part", *POINT_COLUMNS, *METRICS))
+        latest = points.groupBy(*hist.SERIES, "date").agg(F.max(version).alias("now"), F.max(stored).alias("old"))
+        return _with_metrics(latest.select(*hist.SERIES, "date", *(F.col(f"now.{c}").alias(c) for c in POINT_COLUMNS), "old"))
 
 
 def close_months(spark: SparkSession, root: str, history: DataFrame, valid: DataFrame, closed_in: Column | None = None, **sizes) -> ClosedHistory:
     """Close every month of the ``valid`` messages on top of ``history``, oldest first; closed months are left alone."""
     closed = ClosedHistory(spark, root, **sizes)
     base_seq, not_before = history_bounds(history)
-    closed.start(history)
-    deltas = closed.log.read([closed.log.write(by_close(valid, closed.series_folders, closed_in), "deltas", ("close_month",))], None)
-    months = deltas.groupBy("close_month").agg(F.sum("events").alias("events"), F.min("ingest_seq").alias("low"), F.max("ingest_seq").alias("high"), F.collect_set("folder").alias("folders"))
+    events = closed.log.read([closed.log.write(by_month(valid, closed_in), "events", ("close_month",))], None)
+    closed.start(history, events.count())
+    months = events.groupBy("close_month").agg(F.count_distinct("ingest_seq").alias("events"), F.min("ingest_seq").alias("low"), F.max("ingest_seq").alias("high"))
     for month in months.orderBy("close_month").collect():
-        own = deltas.where(F.col("close_month") == month.close_month)
+        own = events.where(F.col("close_month") == month.close_month)
         stamped = own.withColumn("ingest_seq", F.col("ingest_seq") + F.lit(base_seq - month.low)).withColumn("created_at", creation_time(not_before))
-        closed.close(month.close_month.isoformat(), stamped.select(*OBSERVATION_COLUMNS), month.folders, month.events)
+        closed.close(month.close_month.isoformat(), stamped.select(*OBSERVATION_COLUMNS), month.events)
         base_seq += month.high - month.low + 1
     return closed

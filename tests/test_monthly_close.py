@@ -93,9 +93,20 @@ def test_untouched_folders_and_the_base_stay(spark, scratch, messages):
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
 
 
-def test_a_close_shuffles_points_and_versions_once(spark, scratch):
-    spark.createDataFrame([], closing.POINTS).write.parquet(f"{scratch}/points")
-    points = spark.read.schema(closing.POINTS).parquet(f"{scratch}/points")
-    arrived = points.drop(*closing.METRICS).withColumn("is_new", F.lit(True))
-    changed = closing.ClosedHistory(spark, f"{scratch}/d")._changed_points(points, arrived)
-    assert changed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+def test_a_close_shuffles_points_and_versions_once(spark, scratch, messages):
+    closed = closing.close_months(spark, f"{scratch}/d", spark.createDataFrame([], HISTORY_DDL), valid_events(messages))
+    parts = closed._state().points
+    changed = closed._changed_points(closed._table("points", parts), parts[-1])
+    # The month's versions were shuffled when they were laid into the buckets; stored points never are.
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 0 and "Bucketed: true" in plan
+
+
+def test_a_close_writes_only_changed_points(spark, scratch, messages):
+    none = spark.createDataFrame([], HISTORY_DDL)
+    first = closing.close_months(spark, f"{scratch}/e", none, valid_events(messages.where(F.col("published_at") < MONTHS[2])), fold_share=1e9)
+    one = messages.where(F.col("published_at") == MONTHS[2]).limit(1)
+    second = closing.close_months(spark, f"{scratch}/e", none, valid_events(one), fold_share=1e9)
+    part = second._state().points[-1]
+    # A value reaches its own row and those one, two and twelve rows later.
+    assert part not in first._state().points[:-1] and 1 <= second._table("points", [part]).count() <= 4
